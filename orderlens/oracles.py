@@ -1,0 +1,3 @@
+"""Reference SQL of the reports, for DuckDB over the same tables."""
+
+ORACLE_SQL: dict[str, str] = {}
