@@ -73,3 +73,20 @@ def sales_fact(items: DataFrame, orders: DataFrame, products: DataFrame,
     lines = order_lines(items, orders, basis, by)
     return lines.join(catalog(products, by), [*by, "product_id"], "inner") \
         .select(*by, *SALES_FACT_COLUMNS)
+
+
+# --- reference SQL (DuckDB) ------------------------------------------------
+
+ITEMS_WITH_ORDERS_SQL = """
+SELECT i.id AS order_item_id, i.order_id, i.product_id, i.user_id AS item_user_id,
+       i.status AS item_status, i.created_at AS item_created_at, i.sale_price,
+       o.user_id, o.status AS order_status, o.created_at AS order_created_at
+FROM order_items i JOIN shop_orders o ON i.order_id = o.order_id
+"""
+
+SALES_FACT_SQL = """
+SELECT i.id AS order_item_id, i.order_id, i.product_id, o.user_id, o.status, o.created_at,
+       CAST(o.created_at AS DATE) AS order_date, i.sale_price, p.category, p.brand
+FROM order_items i JOIN shop_orders o ON i.order_id = o.order_id
+JOIN products p ON i.product_id = p.id
+"""

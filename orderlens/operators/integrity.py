@@ -110,3 +110,77 @@ def status_disagreement(items: DataFrame, orders: DataFrame) -> DataFrame:
         F.count_if(~item_day.eqNullSafe(order_day)).alias("n_date_diff"),
         F.count_if(~F.col("item_user_id").eqNullSafe(F.col("user_id"))).alias("n_user_diff"),
     )
+
+
+# --- reference SQL (DuckDB) ------------------------------------------------
+
+ORPHAN_ORDERS_SQL = """
+SELECT i.* FROM order_items i
+WHERE NOT EXISTS (SELECT 1 FROM shop_orders o WHERE o.order_id = i.order_id)
+"""
+
+ORPHAN_PRODUCTS_SQL = """
+SELECT i.* FROM order_items i
+WHERE NOT EXISTS (SELECT 1 FROM products p WHERE p.id = i.product_id)
+"""
+
+INTEGRITY_REPORT_SQL = f"""
+SELECT 'order_items' AS dataset, reference, invalid_count FROM (
+  SELECT 'orders' AS reference, COUNT(*) AS invalid_count FROM ({ORPHAN_ORDERS_SQL})
+  UNION ALL
+  SELECT 'products' AS reference, COUNT(*) AS invalid_count FROM ({ORPHAN_PRODUCTS_SQL}))
+WHERE invalid_count > 0
+  AND EXISTS (SELECT 1 FROM order_items) AND EXISTS (SELECT 1 FROM shop_orders)
+  AND EXISTS (SELECT 1 FROM products)
+"""
+
+DUPLICATE_ORDER_KEYS_SQL = """
+WITH d AS (SELECT order_id FROM shop_orders GROUP BY 1 HAVING COUNT(*) >= 2)
+SELECT o.order_id, COUNT(*) AS n_rows,
+       (SELECT COUNT(*) FROM (SELECT DISTINCT user_id, status, created_at, returned_at, shipped_at,
+                                     delivered_at, num_of_item
+                              FROM shop_orders x WHERE x.order_id = o.order_id)) AS n_versions,
+       COUNT(DISTINCT o.source_file) AS n_files,
+       COALESCE(list_sort(list_distinct(list(o.status) FILTER (WHERE o.status IS NOT NULL))),
+                []::VARCHAR[]) AS statuses
+FROM shop_orders o JOIN d ON o.order_id = d.order_id
+GROUP BY o.order_id
+"""
+
+DUPLICATE_PRODUCT_KEYS_SQL = """
+WITH d AS (SELECT id FROM products GROUP BY 1 HAVING COUNT(*) >= 2)
+SELECT p.id, COUNT(*) AS n_rows,
+       (SELECT COUNT(*) FROM (SELECT DISTINCT sku, cost, category, name, brand, retail_price,
+                                     department
+                              FROM products x WHERE x.id = p.id)) AS n_versions,
+       MIN(p.retail_price) AS min_retail_price, MAX(p.retail_price) AS max_retail_price,
+       COALESCE(list_sort(list_distinct(list(p.category) FILTER (WHERE p.category IS NOT NULL))),
+                []::VARCHAR[]) AS categories
+FROM products p JOIN d ON p.id = d.id
+GROUP BY p.id
+"""
+
+DUPLICATE_ITEM_ROWS_SQL = """
+SELECT id, order_id, user_id, product_id, status, created_at, shipped_at, delivered_at,
+       returned_at, sale_price, source_file, COUNT(*) AS copies
+FROM order_items
+GROUP BY ALL HAVING COUNT(*) >= 2
+"""
+
+ITEM_COUNT_MISMATCH_SQL = """
+SELECT o.order_id, o.num_of_item, COALESCE(c.line_count, 0) AS line_count, o.source_file
+FROM shop_orders o
+LEFT JOIN (SELECT order_id, COUNT(*) AS line_count FROM order_items
+           WHERE order_id IS NOT NULL GROUP BY 1) c ON o.order_id = c.order_id
+WHERE o.num_of_item IS NULL OR o.num_of_item <> COALESCE(c.line_count, 0)
+"""
+
+STATUS_DISAGREEMENT_SQL = """
+SELECT CAST(o.created_at AS DATE) AS order_date, COUNT(*) AS n_pairs,
+       SUM(CASE WHEN i.status IS DISTINCT FROM o.status THEN 1 ELSE 0 END) AS n_status_diff,
+       SUM(CASE WHEN CAST(i.created_at AS DATE) IS DISTINCT FROM CAST(o.created_at AS DATE)
+                THEN 1 ELSE 0 END) AS n_date_diff,
+       SUM(CASE WHEN i.user_id IS DISTINCT FROM o.user_id THEN 1 ELSE 0 END) AS n_user_diff
+FROM order_items i JOIN shop_orders o ON i.order_id = o.order_id
+GROUP BY 1
+"""

@@ -246,3 +246,149 @@ def basis_divergence(order_basis: DataFrame, item_basis: DataFrame) -> DataFrame
     gap = F.coalesce(F.col("item_revenue"), F.lit(0.0)) - F.coalesce(F.col("order_revenue"), F.lit(0.0))
     return both.select("order_date", "order_revenue", "item_revenue", gap.alias("revenue_gap"),
                        "order_return_rate", "item_return_rate")
+
+
+# --- reference SQL (DuckDB, over tables products, shop_orders, order_items) ----
+
+_ORDER_FACT_SQL = """
+FROM order_items i
+JOIN shop_orders o ON i.order_id = o.order_id
+JOIN products p ON i.product_id = p.id
+"""
+
+_RETURNED_O = "CASE WHEN o.status = 'returned' THEN 1.0 ELSE 0.0 END"
+_RETURNED_I = "CASE WHEN i.status = 'returned' THEN 1.0 ELSE 0.0 END"
+
+CATEGORY_KPIS_SQL = f"""
+SELECT p.category, CAST(o.created_at AS DATE) AS order_date,
+       SUM(i.sale_price) AS daily_revenue, AVG(i.sale_price) AS avg_order_value,
+       AVG({_RETURNED_O}) AS return_rate
+{_ORDER_FACT_SQL}
+GROUP BY 1, 2
+"""
+
+CATEGORY_KPIS_ITEM_BASIS_SQL = f"""
+SELECT p.category, CAST(i.created_at AS DATE) AS order_date,
+       SUM(i.sale_price) AS daily_revenue, AVG(i.sale_price) AS avg_order_value,
+       AVG({_RETURNED_I}) AS return_rate
+{_ORDER_FACT_SQL}
+GROUP BY 1, 2
+"""
+
+ORDER_KPIS_SQL = f"""
+SELECT CAST(o.created_at AS DATE) AS order_date, 'daily_summary' AS summary,
+       COUNT(DISTINCT i.order_id) AS total_orders, SUM(i.sale_price) AS total_revenue,
+       COUNT(i.id) AS total_items_sold, AVG({_RETURNED_O}) AS return_rate,
+       COUNT(DISTINCT o.user_id) AS unique_customers
+{_ORDER_FACT_SQL}
+GROUP BY 1
+"""
+
+ORDER_KPIS_ITEM_BASIS_SQL = f"""
+SELECT CAST(i.created_at AS DATE) AS order_date, 'daily_summary' AS summary,
+       COUNT(DISTINCT i.order_id) AS total_orders, SUM(i.sale_price) AS total_revenue,
+       COUNT(i.id) AS total_items_sold, AVG({_RETURNED_I}) AS return_rate,
+       COUNT(DISTINCT i.user_id) AS unique_customers
+{_ORDER_FACT_SQL}
+GROUP BY 1
+"""
+
+CATEGORY_REVENUE_SQL = f"""
+SELECT p.category, COUNT(*) AS items_sold, SUM(i.sale_price) AS revenue
+{_ORDER_FACT_SQL}
+GROUP BY 1
+"""
+
+HOURLY_REVENUE_SQL = f"""
+SELECT date_trunc('hour', o.created_at) AS hour_start, SUM(i.sale_price) AS revenue
+{_ORDER_FACT_SQL}
+WHERE o.created_at IS NOT NULL
+GROUP BY 1
+"""
+
+ORDERS_PER_HOUR_SQL = f"""
+SELECT date_trunc('hour', o.created_at) AS hour_start, COUNT(DISTINCT i.order_id) AS orders
+{_ORDER_FACT_SQL}
+WHERE o.created_at IS NOT NULL
+GROUP BY 1
+"""
+
+HOURLY_KPIS_SQL = f"""
+SELECT date_trunc('hour', o.created_at) AS hour_start, SUM(i.sale_price) AS revenue,
+       COUNT(DISTINCT i.order_id) AS orders, COUNT(*) AS items,
+       AVG({_RETURNED_O}) AS return_rate, COUNT(DISTINCT o.user_id) AS customers
+{_ORDER_FACT_SQL}
+WHERE o.created_at IS NOT NULL
+GROUP BY 1
+"""
+
+TOP_BRANDS_SQL = f"""
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY revenue DESC, brand) AS INTEGER) AS rank, brand, revenue
+FROM (SELECT p.brand, COALESCE(SUM(i.sale_price), 0) AS revenue
+      {_ORDER_FACT_SQL}
+      WHERE p.brand IS NOT NULL GROUP BY 1)
+ORDER BY rank LIMIT 10
+"""
+
+CATEGORY_RETURN_RATES_SQL = f"""
+SELECT p.category, COUNT(*) AS lines,
+       SUM(CASE WHEN o.status = 'returned' THEN 1 ELSE 0 END) AS returned_lines,
+       AVG({_RETURNED_O}) AS return_rate,
+       SUM(CASE WHEN o.status = 'returned' THEN i.sale_price END) AS returned_revenue
+{_ORDER_FACT_SQL}
+GROUP BY 1
+"""
+
+TOP_BRANDS_DAILY_SQL = f"""
+SELECT order_date, rank, brand, revenue FROM (
+  SELECT order_date, brand, revenue,
+         CAST(ROW_NUMBER() OVER (PARTITION BY order_date ORDER BY revenue DESC, brand) AS INTEGER) AS rank
+  FROM (SELECT CAST(o.created_at AS DATE) AS order_date, p.brand,
+               COALESCE(SUM(i.sale_price), 0) AS revenue
+        {_ORDER_FACT_SQL}
+        WHERE p.brand IS NOT NULL AND o.created_at IS NOT NULL GROUP BY 1, 2))
+WHERE rank <= 3
+"""
+
+BRAND_CATEGORY_REVENUE_SQL = f"""
+SELECT p.brand, p.category, COUNT(*) AS items_sold, SUM(i.sale_price) AS revenue,
+       COUNT(DISTINCT i.order_id) AS orders
+{_ORDER_FACT_SQL}
+GROUP BY 1, 2
+"""
+
+MONTHLY_CATEGORY_KPIS_SQL = f"""
+SELECT p.category, CAST(date_trunc('month', o.created_at) AS DATE) AS month,
+       SUM(i.sale_price) AS revenue, COUNT(*) AS lines, COUNT(DISTINCT i.order_id) AS orders,
+       AVG({_RETURNED_O}) AS return_rate
+{_ORDER_FACT_SQL}
+GROUP BY 1, 2
+"""
+
+CATEGORY_REVENUE_SHARE_SQL = f"""
+WITH c AS ({CATEGORY_KPIS_SQL})
+SELECT category, order_date, daily_revenue,
+       SUM(daily_revenue) OVER (PARTITION BY order_date) AS day_revenue,
+       CASE WHEN SUM(daily_revenue) OVER (PARTITION BY order_date) <> 0
+            THEN daily_revenue / SUM(daily_revenue) OVER (PARTITION BY order_date) END AS share
+FROM c WHERE order_date IS NOT NULL
+"""
+
+CATEGORY_DAILY_RANK_SQL = f"""
+WITH c AS ({CATEGORY_KPIS_SQL})
+SELECT order_date, category, daily_revenue,
+       CAST(ROW_NUMBER() OVER (PARTITION BY order_date
+            ORDER BY daily_revenue DESC NULLS LAST, category ASC NULLS LAST) AS INTEGER) AS rank,
+       CAST(COUNT(*) OVER (PARTITION BY order_date) AS INTEGER) AS n_categories
+FROM c WHERE order_date IS NOT NULL
+"""
+
+BASIS_DIVERGENCE_SQL = f"""
+WITH a AS ({ORDER_KPIS_SQL}), b AS ({ORDER_KPIS_ITEM_BASIS_SQL})
+SELECT COALESCE(a.order_date, b.order_date) AS order_date,
+       a.total_revenue AS order_revenue, b.total_revenue AS item_revenue,
+       COALESCE(b.total_revenue, 0) - COALESCE(a.total_revenue, 0) AS revenue_gap,
+       a.return_rate AS order_return_rate, b.return_rate AS item_return_rate
+FROM (SELECT * FROM a WHERE order_date IS NOT NULL) a
+FULL OUTER JOIN (SELECT * FROM b WHERE order_date IS NOT NULL) b ON a.order_date = b.order_date
+"""

@@ -186,3 +186,138 @@ def rounded_order_kpis(spark: SparkSession, root: str) -> DataFrame:
 
 def kpi_changes(spark: SparkSession, root: str) -> DataFrame:
     return serving.kpi_changes(served_category_kpis(spark, root), read_category_store(spark, root))
+
+
+# --- staging area ----------------------------------------------------------
+
+def _staging(spark: SparkSession, root: str):
+    from orderlens.sources.tables import read_landing_files, read_landing_lines
+    return read_landing_files(spark, root), read_landing_lines(spark, root)
+
+
+def file_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """Every listed staged CSV object with dataset, name, size, time and batch."""
+    from orderlens.sources.staging import file_manifest as manifest
+    files, _ = _staging(spark, root)
+    return manifest(files)
+
+
+def header_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Column names of every listed staged file."""
+    from orderlens.sources import staging
+    files, lines = _staging(spark, root)
+    return staging.header_scan(staging.file_manifest(files), lines)
+
+
+def _checked(spark: SparkSession, root: str):
+    from orderlens.operators.validation import checked_files
+    files, lines = _staging(spark, root)
+    return files, lines, checked_files(files, lines)
+
+
+def schema_check(spark: SparkSession, root: str) -> DataFrame:
+    """validated / rejected / error per listed file, with missing and extra names."""
+    from orderlens.operators import validation
+    _, _, checked = _checked(spark, root)
+    return validation.schema_check(checked)
+
+
+def file_routing(spark: SparkSession, root: str) -> DataFrame:
+    """Target zone key per listed file and whether two files share it."""
+    from orderlens.operators import validation
+    _, _, checked = _checked(spark, root)
+    return validation.file_routing(checked)
+
+
+def batch_verdict(spark: SparkSession, root: str) -> DataFrame:
+    """Per upload batch: files found, valid files, counts per status."""
+    from orderlens.operators import validation
+    files, _, checked = _checked(spark, root)
+    return validation.batch_verdict(files, checked)
+
+
+def rejection_reasons(spark: SparkSession, root: str) -> DataFrame:
+    """How many rejected files miss or add each column name."""
+    from orderlens.operators import validation
+    _, _, checked = _checked(spark, root)
+    return validation.rejection_reasons(checked)
+
+
+def _scan(spark: SparkSession, root: str, dataset: str) -> DataFrame:
+    from orderlens.operators.loading import csv_scan
+    _, lines, checked = _checked(spark, root)
+    return csv_scan(checked, lines, dataset).drop("batch_id")
+
+
+def csv_scan_products(spark: SparkSession, root: str) -> DataFrame:
+    """Typed product rows of validated staged files, bound by header name."""
+    return _scan(spark, root, "products")
+
+
+def csv_scan_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Typed order rows of validated staged files, bound by header name."""
+    return _scan(spark, root, "orders")
+
+
+def csv_scan_order_items(spark: SparkSession, root: str) -> DataFrame:
+    """Typed order-line rows of validated staged files, bound by header name."""
+    return _scan(spark, root, "order_items")
+
+
+def quarantine_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Staged data lines that cannot be loaded, with their reason."""
+    from orderlens.operators import loading
+    _, lines, checked = _checked(spark, root)
+    return loading.quarantine_rows(checked, lines)
+
+
+def promote_and_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Per listed file: zone, loaded rows and quarantined lines."""
+    from orderlens.operators import loading
+    _, lines, checked = _checked(spark, root)
+    return loading.line_outcomes(checked, lines)
+
+
+def unparsed_fields(spark: SparkSession, root: str) -> DataFrame:
+    """Per validated file and typed column: fields that could not be parsed."""
+    from orderlens.operators import loading
+    _, lines, checked = _checked(spark, root)
+    return loading.unparsed_fields(checked, lines)
+
+
+def repeated_staged_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Data lines a staged file holds more than once."""
+    from orderlens.operators import loading
+    _, lines, checked = _checked(spark, root)
+    return loading.repeated_staged_lines(checked, lines)
+
+
+def dataset_completeness(spark: SparkSession, root: str) -> DataFrame:
+    """Per batch and dataset: accepted files and rows, and whether it is missing."""
+    from orderlens.operators import loading
+    files, lines, checked = _checked(spark, root)
+    return loading.dataset_completeness(files, loading.loaded_counts(checked, lines))
+
+
+def _load(spark: SparkSession, root: str):
+    from orderlens.plans.staged import load_staging
+    files, lines = _staging(spark, root)
+    return load_staging(files, lines)
+
+
+def staged_category_kpis(spark: SparkSession, root: str) -> DataFrame:
+    """Category KPIs of the accepted staged files alone."""
+    from orderlens.plans import staged
+    return staged.staged_category_kpis(_load(spark, root))
+
+
+def staged_order_kpis(spark: SparkSession, root: str) -> DataFrame:
+    """Daily order KPIs of the accepted staged files alone."""
+    from orderlens.plans import staged
+    return staged.staged_order_kpis(_load(spark, root))
+
+
+def staged_integrity_report(spark: SparkSession, root: str) -> DataFrame:
+    """Broken foreign keys among accepted staged order lines."""
+    from orderlens.plans import staged
+    return staged.staged_integrity_report(_load(spark, root))
