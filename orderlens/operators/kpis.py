@@ -44,11 +44,12 @@ def product_rollup(lines: DataFrame, products: DataFrame, line_keys: Sequence[st
     ``lines`` are order lines joined to orders (see ``order_lines``).  Columns:
     the keys, ``revenue`` (sum of sale_price), ``priced`` (non-null prices),
     ``rows`` (fact rows), ``items`` (rows with a line id), ``returned`` (rows
-    whose status is 'returned') and ``returned_revenue``.
+    whose status is 'returned') and ``returned_revenue``.  ``by`` names
+    columns both sides carry that must also match, such as a processing batch.
     """
-    keyed = lines.select("product_id", *line_keys, "sale_price", "order_item_id", "status")
+    keyed = lines.select(*by, "product_id", *line_keys, "sale_price", "order_item_id", "status")
     returned = is_returned(F.col("status"))
-    partial = keyed.groupBy("product_id", *line_keys).agg(
+    partial = keyed.groupBy(*by, "product_id", *line_keys).agg(
         F.sum("sale_price").alias("revenue"),
         F.count("sale_price").alias("priced"),
         F.count(F.lit(1)).alias("rows"),

@@ -10,12 +10,13 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from orderlens.contracts import ORDER_ITEMS, ORDERS, PRODUCTS
 from orderlens.operators import integrity, kpis
 from orderlens.operators.fact import order_lines, sales_fact
 from orderlens.operators.loading import csv_scan
-from orderlens.operators.validation import checked_files
+from orderlens.operators.validation import VALIDATED, checked_files
 
 
 @dataclass(frozen=True)
@@ -25,15 +26,43 @@ class StagedLoad:
     orders: DataFrame
     items: DataFrame
 
+    def loaded_counts(self) -> DataFrame:
+        """Loaded rows per validated file (0 for a header-only file)."""
+        rows = self.products.select("source_file").unionByName(
+            self.orders.select("source_file")).unionByName(self.items.select("source_file"))
+        counts = rows.groupBy(F.col("source_file").alias("path")).agg(
+            F.count(F.lit(1)).alias("loaded_rows"))
+        files = self.checked.where(F.col("status") == VALIDATED).select("path", "dataset", "batch_id")
+        return files.join(counts, "path", "left").select(
+            "path", "dataset", "batch_id",
+            F.coalesce(F.col("loaded_rows"), F.lit(0).cast("bigint")).alias("loaded_rows"))
 
-def load_staging(landing_files: DataFrame, landing_lines: DataFrame) -> StagedLoad:
-    checked = checked_files(landing_files, landing_lines)
-    return StagedLoad(
-        checked=checked,
-        products=csv_scan(checked, landing_lines, PRODUCTS),
-        orders=csv_scan(checked, landing_lines, ORDERS),
-        items=csv_scan(checked, landing_lines, ORDER_ITEMS),
-    )
+
+def checked_table(landing_files: DataFrame, landing_lines: DataFrame) -> DataFrame:
+    """The per-file check, materialised as a reliable checkpoint.
+
+    It has one row per listed file and feeds every later step, so writing it
+    once to the shared checkpoint folder cuts the header-scan lineage out of
+    all downstream plans.
+    """
+    return checked_files(landing_files, landing_lines).checkpoint(eager=True)
+
+
+def load_staging(landing_files: DataFrame, landing_lines: DataFrame,
+                 materialize: bool = False) -> StagedLoad:
+    """Check every listed file and load the validated ones.
+
+    With ``materialize`` the loaded rows are checkpointed too, for plans that
+    use them several times (batch schedules, jobs that write them).
+    """
+    checked = checked_table(landing_files, landing_lines)
+
+    def scan(dataset: str) -> DataFrame:
+        rows = csv_scan(checked, landing_lines, dataset)
+        return rows.checkpoint(eager=True) if materialize else rows
+
+    return StagedLoad(checked=checked, products=scan(PRODUCTS), orders=scan(ORDERS),
+                      items=scan(ORDER_ITEMS))
 
 
 def staged_category_kpis(load: StagedLoad) -> DataFrame:

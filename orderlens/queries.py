@@ -210,9 +210,9 @@ def header_scan(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _checked(spark: SparkSession, root: str):
-    from orderlens.operators.validation import checked_files
+    from orderlens.plans.staged import checked_table
     files, lines = _staging(spark, root)
-    return files, lines, checked_files(files, lines)
+    return files, lines, checked_table(files, lines)
 
 
 def schema_check(spark: SparkSession, root: str) -> DataFrame:
@@ -321,3 +321,93 @@ def staged_integrity_report(spark: SparkSession, root: str) -> DataFrame:
     """Broken foreign keys among accepted staged order lines."""
     from orderlens.plans import staged
     return staged.staged_integrity_report(_load(spark, root))
+
+
+# --- batch-by-batch processing ---------------------------------------------
+
+def _batches(spark: SparkSession, root: str):
+    from orderlens.plans import batches
+    from orderlens.plans.staged import load_staging
+    files, lines = _staging(spark, root)
+    load = load_staging(files, lines, materialize=True)
+    log = batches.schedule_log(batches.batch_flags(files, load.loaded_counts()))
+    return load, batches.schedule(log).checkpoint(eager=True)
+
+
+def processed_ledger(spark: SparkSession, root: str) -> DataFrame:
+    """Per listed file: arrival batch, status, processing batch and zone."""
+    from orderlens.plans import batches
+    load, sched = _batches(spark, root)
+    return batches.processed_ledger(load.checked, sched)
+
+
+def incremental_kpis(spark: SparkSession, root: str) -> DataFrame:
+    """The category store after processing the staged batches in order, with
+    hold-back; the latest batch computing a key wins."""
+    from orderlens.plans import batches
+    load, sched = _batches(spark, root)
+    computed = batches.batch_category_kpis(load, sched)
+    return serving.upsert(read_category_store(spark, root), computed, ["category", "order_date"])
+
+
+def stranded_items(spark: SparkSession, root: str) -> DataFrame:
+    """Staged lines whose order only arrived in a later processed batch."""
+    from orderlens.plans import batches
+    load, sched = _batches(spark, root)
+    return batches.stranded_items(load, sched)
+
+
+def audit_events(spark: SparkSession, root: str) -> DataFrame:
+    """All validation and transformation events over the staged batches."""
+    from orderlens.plans import batches
+    from orderlens.plans.staged import load_staging
+    files, lines = _staging(spark, root)
+    load = load_staging(files, lines, materialize=True)
+    log = batches.schedule_log(batches.batch_flags(files, load.loaded_counts())).checkpoint(eager=True)
+    return batches.audit_events(files, load, log)
+
+
+# --- jobs ------------------------------------------------------------------
+
+def _stores(spark: SparkSession, root: str):
+    from orderlens.plans.jobs import Stores
+    return Stores(category=read_category_store(spark, root), daily=read_daily_store(spark, root))
+
+
+def validate_staging(spark: SparkSession, root: str) -> DataFrame:
+    """Run the validation job over the staging area; the per-file report."""
+    from orderlens.plans.jobs import run_validation
+    from orderlens.session import fresh_run_folder
+    files, lines = _staging(spark, root)
+    return run_validation(spark, files, lines, fresh_run_folder(spark, "validate_staging"))
+
+
+def transform_kpis(spark: SparkSession, root: str) -> DataFrame:
+    """Run the transformation job on the loaded tables; the category store after it."""
+    from orderlens.plans.jobs import run_transformation
+    from orderlens.session import fresh_run_folder
+    t = read_retail(spark, root)
+    stores = run_transformation(spark, t.products, t.orders, t.items, _stores(spark, root),
+                                fresh_run_folder(spark, "transform_kpis"))
+    return stores.category
+
+
+def upsert_order_kpis(spark: SparkSession, root: str) -> DataFrame:
+    """The daily store after merging the order-basis daily KPIs into it."""
+    from orderlens.contracts import DAILY_STORE_KEY
+    from orderlens.session import fresh_run_folder
+    merged = serving.upsert(read_daily_store(spark, root), served_order_kpis(spark, root),
+                            DAILY_STORE_KEY)
+    path = f"{fresh_run_folder(spark, 'upsert_order_kpis')}/daily_kpi_store"
+    merged.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def validated_kpis(spark: SparkSession, root: str) -> DataFrame:
+    """From staged CSV lines to the category store, using accepted files only."""
+    from orderlens.plans.jobs import run_end_to_end
+    from orderlens.session import fresh_run_folder
+    files, lines = _staging(spark, root)
+    stores = run_end_to_end(spark, files, lines, _stores(spark, root),
+                            fresh_run_folder(spark, "validated_kpis"))
+    return stores.category
