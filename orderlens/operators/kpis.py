@@ -393,3 +393,25 @@ SELECT COALESCE(a.order_date, b.order_date) AS order_date,
 FROM (SELECT * FROM a WHERE order_date IS NOT NULL) a
 FULL OUTER JOIN (SELECT * FROM b WHERE order_date IS NOT NULL) b ON a.order_date = b.order_date
 """
+
+
+# --- KPIs of an already joined fact ----------------------------------------
+
+def category_kpis_from_fact(fact: DataFrame) -> DataFrame:
+    """Category KPIs of a sales fact that is already joined."""
+    return fact.groupBy("category", "order_date").agg(
+        F.sum("sale_price").alias("daily_revenue"),
+        F.avg("sale_price").alias("avg_order_value"),
+        _share(F.count_if(is_returned(F.col("status"))), F.count(F.lit(1))).alias("return_rate"))
+
+
+def hourly_revenue_from_fact(fact: DataFrame) -> DataFrame:
+    rows = fact.where(F.col("created_at").isNotNull())
+    return rows.groupBy(hour_start(F.col("created_at")).alias("hour_start")).agg(
+        F.sum("sale_price").alias("revenue"))
+
+
+def orders_per_hour_from_fact(fact: DataFrame) -> DataFrame:
+    rows = fact.where(F.col("created_at").isNotNull())
+    return rows.groupBy(hour_start(F.col("created_at")).alias("hour_start")).agg(
+        F.count_distinct("order_id").alias("orders"))
