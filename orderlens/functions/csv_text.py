@@ -43,8 +43,15 @@ def drop_leading_bom(line: Column) -> Column:
 
 
 def split_fields(line: Column) -> Column:
-    """Array of the raw fields of a non-empty line, split at commas outside quotes."""
-    return F.regexp_extract_all(line, F.lit(FIELD_PATTERN), 1)
+    """Array of the raw fields of a non-empty line, split at commas outside quotes.
+
+    An unclosed quote runs to the end of the line; when that tail ends in a
+    comma the pattern also matches an empty field after it, which is dropped.
+    """
+    fields = F.regexp_extract_all(line, F.lit(FIELD_PATTERN), 1)
+    quotes = F.length(line) - F.length(F.regexp_replace(line, '"', ""))
+    spill = ((quotes % 2) == 1) & line.endswith(",")
+    return F.when(spill, F.slice(fields, 1, F.size(fields) - 1)).otherwise(fields)
 
 
 def unquote(field: Column) -> Column:
