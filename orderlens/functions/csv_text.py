@@ -82,8 +82,7 @@ def parse_number(text: Column) -> Column:
 
 def parse_timestamp(text: Column) -> Column:
     """Wall-clock timestamp of accepted timestamp text; impossible values give null."""
-    wall = F.concat(F.regexp_extract(text, TIMESTAMP_PATTERN, 1), F.lit(" "),
-                    F.regexp_extract(text, TIMESTAMP_PATTERN, 2))
+    wall = F.regexp_replace(text, TIMESTAMP_PATTERN, "$1 $2")
     return F.when(text.rlike(TIMESTAMP_PATTERN), wall.try_cast("timestamp_ntz"))
 
 

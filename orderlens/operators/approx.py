@@ -1,6 +1,6 @@
 """Approximate KPIs for very large inputs.
 
-Distinct counts use HyperLogLog++ (``approx_count_distinct``) with a 1%
+Distinct counts use HyperLogLog++ (``approx_count_distinct``) with a 2%
 relative standard deviation: no exact distinct set is shuffled, only fixed-size
 sketches per group.  Sums and counts stay exact.
 """
@@ -15,7 +15,7 @@ from orderlens.functions.time_keys import hour_start
 from orderlens.operators.fact import order_lines, sales_fact
 from orderlens.operators.kpis import ORDER_KPI_COLUMNS, is_returned, product_rollup
 
-RELATIVE_SD = 0.01
+RELATIVE_SD = 0.02
 
 
 def _bounded(estimate: F.Column, upper: F.Column, lower: int) -> F.Column:

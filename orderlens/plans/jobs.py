@@ -58,24 +58,23 @@ def run_validation(spark: SparkSession, landing_files: DataFrame, landing_lines:
                    out: str, run_id: int = 0) -> DataFrame:
     """Validate the staging area and write the zones, report, verdict and events.
 
-    Writes under ``out``: ``report`` (per file), ``raw/dataset=<d>`` (typed
-    rows of validated files, with source file and line), ``raw_lines`` and
-    ``rejected_lines`` (the routed files' text lines), ``quarantine`` (lines
-    that cannot load, with reason), ``integrity`` (orphan counts),
-    ``verdict`` (one JSON row) and ``events`` (JSON lines).  Returns the report
-    read back from its table.
+    Writes under ``out``: ``report`` (per file, with its target zone key),
+    ``raw/dataset=<d>`` (the raw zone: typed rows of validated files, with
+    source file and line), ``quarantine`` (the rejected zone and unloadable
+    lines: every data line of a rejected file, and lines of validated files
+    with a wrong field count, with the reason), ``integrity`` (orphan counts),
+    ``verdict`` (one JSON row) and ``events`` (JSON lines).  Staged objects
+    themselves are never moved or deleted.  Returns the report read back from
+    its table.
     """
-    load = load_staging(landing_files, landing_lines, materialize=True)
+    load = load_staging(landing_files, landing_lines)
     report = validation_report(load)
     _write(report, f"{out}/report")
     for name, rows in ((PRODUCTS, load.products), (ORDERS, load.orders), (ORDER_ITEMS, load.items)):
         _write(rows, f"{out}/raw/dataset={name}")
-    routed = report.select("path", "status", "target")
-    for zone, status in (("raw_lines", VALIDATED), ("rejected_lines", "rejected")):
-        paths = routed.where(F.col("status") == status).select("path", "target")
-        _write(landing_lines.join(paths, "path", "inner"), f"{out}/{zone}")
+    raw = {d: spark.read.parquet(f"{out}/raw/dataset={d}") for d in (PRODUCTS, ORDERS, ORDER_ITEMS)}
     _write(quarantine_rows(load.checked, landing_lines), f"{out}/quarantine")
-    integrity = integrity_report(load.items, load.orders, load.products)
+    integrity = integrity_report(raw[ORDER_ITEMS], raw[ORDERS], raw[PRODUCTS])
     _write(integrity, f"{out}/integrity")
     verdict = load.checked.agg(
         (F.count(F.lit(1)) > 0).alias("validated"),
@@ -92,10 +91,13 @@ def run_validation(spark: SparkSession, landing_files: DataFrame, landing_lines:
 
 
 def missing_datasets(products: DataFrame, orders: DataFrame, items: DataFrame) -> list[str]:
-    """Names of the datasets without rows (one tiny job each, stopping at the
-    first row found)."""
-    return [name for name, df in ((PRODUCTS, products), (ORDERS, orders), (ORDER_ITEMS, items))
-            if df.isEmpty()]
+    """Names of the datasets without rows.  One small job reads at most one row
+    of each dataset and returns the names present."""
+    named = ((PRODUCTS, products), (ORDERS, orders), (ORDER_ITEMS, items))
+    probes = [df.select(F.lit(name).alias("dataset")).limit(1) for name, df in named]
+    present = probes[0].unionByName(probes[1]).unionByName(probes[2])
+    found = {r.dataset for r in present.collect()}
+    return [name for name, _ in named if name not in found]
 
 
 def unprocessed(df: DataFrame, ledger: DataFrame | None) -> DataFrame:

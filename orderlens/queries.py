@@ -209,10 +209,14 @@ def header_scan(spark: SparkSession, root: str) -> DataFrame:
     return staging.header_scan(staging.file_manifest(files), lines)
 
 
-def _checked(spark: SparkSession, root: str):
+def _checked(spark: SparkSession, root: str, materialize: bool = False):
+    """Staging tables and the per-file check; ``materialize`` checkpoints the
+    check for reports that use it more than once."""
+    from orderlens.operators.validation import checked_files
     from orderlens.plans.staged import checked_table
     files, lines = _staging(spark, root)
-    return files, lines, checked_table(files, lines)
+    checked = checked_table(files, lines) if materialize else checked_files(files, lines)
+    return files, lines, checked
 
 
 def schema_check(spark: SparkSession, root: str) -> DataFrame:
@@ -274,14 +278,14 @@ def quarantine_rows(spark: SparkSession, root: str) -> DataFrame:
 def promote_and_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Per listed file: zone, loaded rows and quarantined lines."""
     from orderlens.operators import loading
-    _, lines, checked = _checked(spark, root)
+    _, lines, checked = _checked(spark, root, materialize=True)
     return loading.line_outcomes(checked, lines)
 
 
 def unparsed_fields(spark: SparkSession, root: str) -> DataFrame:
     """Per validated file and typed column: fields that could not be parsed."""
     from orderlens.operators import loading
-    _, lines, checked = _checked(spark, root)
+    _, lines, checked = _checked(spark, root, materialize=True)
     return loading.unparsed_fields(checked, lines)
 
 
@@ -295,14 +299,14 @@ def repeated_staged_lines(spark: SparkSession, root: str) -> DataFrame:
 def dataset_completeness(spark: SparkSession, root: str) -> DataFrame:
     """Per batch and dataset: accepted files and rows, and whether it is missing."""
     from orderlens.operators import loading
-    files, lines, checked = _checked(spark, root)
+    files, lines, checked = _checked(spark, root, materialize=True)
     return loading.dataset_completeness(files, loading.loaded_counts(checked, lines))
 
 
 def _load(spark: SparkSession, root: str):
     from orderlens.plans.staged import load_staging
     files, lines = _staging(spark, root)
-    return load_staging(files, lines)
+    return load_staging(files, lines, materialize=True)
 
 
 def staged_category_kpis(spark: SparkSession, root: str) -> DataFrame:
@@ -335,10 +339,14 @@ def _batches(spark: SparkSession, root: str):
 
 
 def processed_ledger(spark: SparkSession, root: str) -> DataFrame:
-    """Per listed file: arrival batch, status, processing batch and zone."""
+    """Per listed file: arrival batch, status, processing batch and zone.
+
+    Needs only loaded row counts per file, not the typed rows."""
+    from orderlens.operators.loading import loaded_counts
     from orderlens.plans import batches
-    load, sched = _batches(spark, root)
-    return batches.processed_ledger(load.checked, sched)
+    files, lines, checked = _checked(spark, root, materialize=True)
+    log = batches.schedule_log(batches.batch_flags(files, loaded_counts(checked, lines)))
+    return batches.processed_ledger(checked, batches.schedule(log))
 
 
 def incremental_kpis(spark: SparkSession, root: str) -> DataFrame:

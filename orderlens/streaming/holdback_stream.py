@@ -29,7 +29,7 @@ from orderlens.operators import kpis, serving
 from orderlens.operators.fact import order_lines, sales_fact
 from orderlens.operators.validation import VALIDATED, target_key
 from orderlens.plans import audit
-from orderlens.plans.jobs import Stores
+from orderlens.plans.jobs import Stores, missing_datasets
 from orderlens.plans.staged import load_staging
 from orderlens.streaming.staging_stream import (EPOCH, epoch_path, init_table, listing_stream,
                                                 read_epochs, staged_schema, write_epoch)
@@ -90,7 +90,7 @@ class HoldBackStream:
             upto = table.where(F.col(EPOCH) <= epoch).drop(EPOCH)
             pending[d] = upto.join(pending_files.select(F.col("path").alias("source_file")),
                                    "source_file", "left_semi").checkpoint(eager=True)
-        missing = [d for d in DATASETS if pending[d].isEmpty()]
+        missing = missing_datasets(pending[PRODUCTS], pending[ORDERS], pending[ORDER_ITEMS])
 
         category = self.store(spark, "category", CATEGORY_STORE_SCHEMA, epoch)
         daily = self.store(spark, "daily", DAILY_STORE_SCHEMA, epoch)
