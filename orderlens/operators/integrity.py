@@ -78,10 +78,23 @@ def duplicate_product_keys(products: DataFrame) -> DataFrame:
     )
 
 
+def repeated_by_hash(df: DataFrame, cols: list[str], scope: list[str] = ()) -> DataFrame:
+    """Rows of ``df`` whose values over ``cols`` might occur twice (within equal
+    ``scope`` values): an 8-byte hash of the values is counted first, so only
+    hashes are shuffled for the bulk of the rows.  Equal rows always share a
+    hash, so no repeat is missed; the caller's exact grouping removes rows that
+    merely collide."""
+    hashed = df.withColumn("_h", F.xxhash64(*[F.col(c) for c in cols]))
+    twice = (hashed.groupBy(*scope, "_h").agg(F.count(F.lit(1)).alias("_n"))
+             .where(F.col("_n") >= 2).select(*scope, "_h"))
+    return hashed.join(twice, [*scope, "_h"], "left_semi").drop("_h")
+
+
 def duplicate_item_rows(items: DataFrame) -> DataFrame:
     """Value combinations (all columns, nulls equal) that occur in two or more rows."""
     cols = list(items.columns)
-    return (items.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
+    candidates = repeated_by_hash(items, cols)
+    return (candidates.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
             .where(F.col("copies") >= 2).select(*cols, "copies"))
 
 

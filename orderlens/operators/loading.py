@@ -134,7 +134,9 @@ def unparsed_fields(checked: DataFrame, lines: DataFrame) -> DataFrame:
 def repeated_staged_lines(checked: DataFrame, lines: DataFrame) -> DataFrame:
     """Data lines a listed file holds more than once, compared without a
     trailing carriage return."""
-    rows = data_lines(checked, lines)
+    from orderlens.operators.integrity import repeated_by_hash
+
+    rows = repeated_by_hash(data_lines(checked, lines), ["text"], ["path"])
     return (rows.groupBy("path", F.col("text").alias("line"))
             .agg(F.count(F.lit(1)).alias("copies"), F.min("line_no").alias("first_line_no"))
             .where(F.col("copies") >= 2))
