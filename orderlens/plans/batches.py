@@ -92,7 +92,7 @@ def processed_ledger(checked: DataFrame, sched: DataFrame) -> DataFrame:
     processed = F.when(F.col("status") == VALIDATED, F.col(BATCH))
     zone = (F.when(processed.isNotNull(), "archive").when(F.col("status") == VALIDATED, "raw")
             .when(F.col("status") == "rejected", "rejected").otherwise("staging"))
-    return joined.select("path", "batch_id", "status", processed.alias(BATCH), zone.alias("zone"))
+    return joined.select("path", "batch_id", "status", zone.alias("zone"), processed.alias(BATCH))
 
 
 def _with_batch(rows: DataFrame, sched: DataFrame) -> DataFrame:

@@ -168,4 +168,4 @@ def ledger(spark: SparkSession, out: str) -> DataFrame:
     zone = (F.when(F.col("processed_batch").isNotNull(), "archive")
             .when(F.col("status") == VALIDATED, "raw")
             .when(F.col("status") == "rejected", "rejected").otherwise("staging"))
-    return joined.select("path", "batch_id", "status", "processed_batch", zone.alias("zone"))
+    return joined.select("path", "batch_id", "status", zone.alias("zone"), "processed_batch")

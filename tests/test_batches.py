@@ -26,7 +26,7 @@ def test_processed_ledger(spark, case):
     for p, c in m.checked.items():
         zone = ("archive" if pb[p] is not None else "raw") if c["status"] == "validated" \
             else zones[c["status"]]
-        exp.append((p, c["batch_id"], c["status"], pb[p], zone))
+        exp.append((p, c["batch_id"], c["status"], zone, pb[p]))
     assert_same_rows(spark_rows(q.processed_ledger(spark, root)), exp, context="ledger")
 
 
