@@ -210,6 +210,43 @@ def monthly_category_kpis(items: DataFrame, orders: DataFrame, products: DataFra
     )
 
 
+def customer_kpis(items: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
+    """Orders, lines, revenue, return rate and active span per customer (the
+    order's user_id), on the order-basis fact.  A reseller holding a large
+    share of orders stays one group: sums are combined per task before the
+    shuffle, and the distinct order count is taken over (customer, order)
+    pairs first."""
+    fact = sales_fact(items, orders, products).where(F.col("user_id").isNotNull())
+    return fact.groupBy("user_id").agg(
+        F.count_distinct("order_id").alias("orders"),
+        F.count(F.lit(1)).alias("lines"),
+        F.sum("sale_price").alias("revenue"),
+        _share(F.count_if(is_returned(F.col("status"))), F.count(F.lit(1))).alias("return_rate"),
+        F.min("order_date").alias("first_order_date"),
+        F.max("order_date").alias("last_order_date"),
+    )
+
+
+def fulfilment_times(orders: DataFrame) -> DataFrame:
+    """Per day of order creation: orders, how many were shipped and delivered,
+    and the mean hours from creation to shipping and to delivery (over orders
+    having both times).  Every loaded order row counts."""
+    rows = orders.where(F.col("created_at").isNotNull()).withColumn(
+        "order_date", F.col("created_at").cast("date"))
+
+    def hours(end: str) -> Column:
+        micros = F.timestamp_diff("MICROSECOND", F.col("created_at"), F.col(end))
+        return micros.cast("double") / F.lit(3.6e9)
+
+    return rows.groupBy("order_date").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.count("shipped_at").alias("shipped"),
+        F.count("delivered_at").alias("delivered"),
+        F.avg(hours("shipped_at")).alias("avg_hours_to_ship"),
+        F.avg(hours("delivered_at")).alias("avg_hours_to_deliver"),
+    )
+
+
 # --- views over the category KPIs ------------------------------------------
 
 def category_revenue_share(category: DataFrame) -> DataFrame:
@@ -415,3 +452,22 @@ def orders_per_hour_from_fact(fact: DataFrame) -> DataFrame:
     rows = fact.where(F.col("created_at").isNotNull())
     return rows.groupBy(hour_start(F.col("created_at")).alias("hour_start")).agg(
         F.count_distinct("order_id").alias("orders"))
+
+CUSTOMER_KPIS_SQL = f"""
+SELECT o.user_id, COUNT(DISTINCT i.order_id) AS orders, COUNT(*) AS lines,
+       SUM(i.sale_price) AS revenue, AVG({_RETURNED_O}) AS return_rate,
+       MIN(CAST(o.created_at AS DATE)) AS first_order_date,
+       MAX(CAST(o.created_at AS DATE)) AS last_order_date
+{_ORDER_FACT_SQL}
+WHERE o.user_id IS NOT NULL
+GROUP BY 1
+"""
+
+FULFILMENT_TIMES_SQL = """
+SELECT CAST(created_at AS DATE) AS order_date, COUNT(*) AS orders,
+       COUNT(shipped_at) AS shipped, COUNT(delivered_at) AS delivered,
+       AVG((epoch_us(shipped_at) - epoch_us(created_at)) / 3.6e9) AS avg_hours_to_ship,
+       AVG((epoch_us(delivered_at) - epoch_us(created_at)) / 3.6e9) AS avg_hours_to_deliver
+FROM shop_orders WHERE created_at IS NOT NULL
+GROUP BY 1
+"""

@@ -102,6 +102,17 @@ def monthly_category_kpis(spark: SparkSession, root: str) -> DataFrame:
     return kpis.monthly_category_kpis(t.items, t.orders, t.products)
 
 
+def customer_kpis(spark: SparkSession, root: str) -> DataFrame:
+    """Orders, lines, revenue, return rate and active span per customer."""
+    t = read_retail(spark, root)
+    return kpis.customer_kpis(t.items, t.orders, t.products)
+
+
+def fulfilment_times(spark: SparkSession, root: str) -> DataFrame:
+    """Daily shipping and delivery counts and mean lead times of loaded orders."""
+    return kpis.fulfilment_times(read_retail(spark, root).orders)
+
+
 def category_revenue_share(spark: SparkSession, root: str) -> DataFrame:
     return kpis.category_revenue_share(category_kpis(spark, root))
 
