@@ -63,7 +63,7 @@ def field_texts(checked: DataFrame, lines: DataFrame, dataset: str) -> DataFrame
     rows = rows.where(F.size("_fields") == F.col("n_columns"))
     return rows.select(
         F.col("path").alias("source_file"), "line_no", "batch_id",
-        *[empty_as_null(unquote(F.element_at("_fields", F.col(f"_pos_{c}")))).alias(f"_text_{c}")
+        *[empty_as_null(unquote(F.try_element_at("_fields", F.col(f"_pos_{c}")))).alias(f"_text_{c}")
           for c in names])
 
 

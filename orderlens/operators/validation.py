@@ -61,7 +61,8 @@ def checked_files(landing_files: DataFrame, lines: DataFrame) -> DataFrame:
     columns = F.when(F.col("header_text").isNotNull(), unquoted_fields(F.col("header_text")))
     joined = manifest.join(heads, "path", "left").select(
         *manifest.columns, "header_line_no", columns.alias("columns"))
-    joined = joined.withColumn("n_columns", F.coalesce(F.size("columns"), F.lit(0)).cast("int"))
+    n_columns = F.when(F.col("columns").isNull(), F.lit(0)).otherwise(F.size("columns"))
+    joined = joined.withColumn("n_columns", n_columns.cast("int"))
     return classify(joined)
 
 

@@ -26,7 +26,7 @@ def file_manifest(landing_files: DataFrame) -> DataFrame:
     listed = landing_files.where(F.col("path").endswith(".csv"))
     return listed.select(
         "path",
-        F.split(F.col("path"), "/").getItem(1).alias("dataset"),
+        F.try_element_at(F.split(F.col("path"), "/"), F.lit(2)).alias("dataset"),
         F.substring_index(F.col("path"), "/", -1).alias("file_name"),
         "size_bytes", "modified_at", "batch_id")
 
@@ -64,4 +64,4 @@ def header_scan(manifest: DataFrame, lines: DataFrame) -> DataFrame:
     columns = F.when(F.col("header_text").isNotNull(), unquoted_fields(F.col("header_text")))
     return heads.select(
         "path", columns.alias("columns"),
-        F.coalesce(F.size(columns), F.lit(0)).cast("int").alias("n_columns"))
+        F.when(columns.isNull(), F.lit(0)).otherwise(F.size(columns)).cast("int").alias("n_columns"))
