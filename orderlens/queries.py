@@ -11,10 +11,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.operators import approx, integrity, kpis, serving
+from orderlens.contracts import CATEGORY_STORE_KEY, DAILY_STORE_KEY
+from orderlens.operators import approx, integrity, kpis, loading, serving, validation
 from orderlens.operators.fact import items_with_orders as _pairs
 from orderlens.operators.fact import sales_fact as _fact
-from orderlens.sources.tables import read_category_store, read_daily_store, read_retail
+from orderlens.plans import batches, staged
+from orderlens.plans.jobs import Stores, run_end_to_end, run_transformation, run_validation
+from orderlens.session import fresh_run_folder
+from orderlens.sources import staging
+from orderlens.sources.tables import (read_category_store, read_daily_store, read_landing_files,
+                                      read_landing_lines, read_retail)
 
 
 # --- sales fact and joins --------------------------------------------------
@@ -202,20 +208,17 @@ def kpi_changes(spark: SparkSession, root: str) -> DataFrame:
 # --- staging area ----------------------------------------------------------
 
 def _staging(spark: SparkSession, root: str):
-    from orderlens.sources.tables import read_landing_files, read_landing_lines
     return read_landing_files(spark, root), read_landing_lines(spark, root)
 
 
 def file_manifest(spark: SparkSession, root: str) -> DataFrame:
     """Every listed staged CSV object with dataset, name, size, time and batch."""
-    from orderlens.sources.staging import file_manifest as manifest
     files, _ = _staging(spark, root)
-    return manifest(files)
+    return staging.file_manifest(files)
 
 
 def header_scan(spark: SparkSession, root: str) -> DataFrame:
     """Column names of every listed staged file."""
-    from orderlens.sources import staging
     files, lines = _staging(spark, root)
     return staging.header_scan(staging.file_manifest(files), lines)
 
@@ -223,45 +226,38 @@ def header_scan(spark: SparkSession, root: str) -> DataFrame:
 def _checked(spark: SparkSession, root: str, materialize: bool = False):
     """Staging tables and the per-file check; ``materialize`` checkpoints the
     check for reports that use it more than once."""
-    from orderlens.operators.validation import checked_files
-    from orderlens.plans.staged import checked_table
     files, lines = _staging(spark, root)
-    checked = checked_table(files, lines) if materialize else checked_files(files, lines)
+    checked = staged.checked_table(files, lines) if materialize else validation.checked_files(files, lines)
     return files, lines, checked
 
 
 def schema_check(spark: SparkSession, root: str) -> DataFrame:
     """validated / rejected / error per listed file, with missing and extra names."""
-    from orderlens.operators import validation
     _, _, checked = _checked(spark, root)
     return validation.schema_check(checked)
 
 
 def file_routing(spark: SparkSession, root: str) -> DataFrame:
     """Target zone key per listed file and whether two files share it."""
-    from orderlens.operators import validation
     _, _, checked = _checked(spark, root)
     return validation.file_routing(checked)
 
 
 def batch_verdict(spark: SparkSession, root: str) -> DataFrame:
     """Per upload batch: files found, valid files, counts per status."""
-    from orderlens.operators import validation
     files, _, checked = _checked(spark, root)
     return validation.batch_verdict(files, checked)
 
 
 def rejection_reasons(spark: SparkSession, root: str) -> DataFrame:
     """How many rejected files miss or add each column name."""
-    from orderlens.operators import validation
     _, _, checked = _checked(spark, root)
     return validation.rejection_reasons(checked)
 
 
 def _scan(spark: SparkSession, root: str, dataset: str) -> DataFrame:
-    from orderlens.operators.loading import csv_scan
     _, lines, checked = _checked(spark, root)
-    return csv_scan(checked, lines, dataset).drop("batch_id")
+    return loading.csv_scan(checked, lines, dataset).drop("batch_id")
 
 
 def csv_scan_products(spark: SparkSession, root: str) -> DataFrame:
@@ -281,70 +277,59 @@ def csv_scan_order_items(spark: SparkSession, root: str) -> DataFrame:
 
 def quarantine_rows(spark: SparkSession, root: str) -> DataFrame:
     """Staged data lines that cannot be loaded, with their reason."""
-    from orderlens.operators import loading
     _, lines, checked = _checked(spark, root)
     return loading.quarantine_rows(checked, lines)
 
 
 def promote_and_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Per listed file: zone, loaded rows and quarantined lines."""
-    from orderlens.operators import loading
     _, lines, checked = _checked(spark, root, materialize=True)
     return loading.line_outcomes(checked, lines)
 
 
 def unparsed_fields(spark: SparkSession, root: str) -> DataFrame:
     """Per validated file and typed column: fields that could not be parsed."""
-    from orderlens.operators import loading
     _, lines, checked = _checked(spark, root, materialize=True)
     return loading.unparsed_fields(checked, lines)
 
 
 def repeated_staged_lines(spark: SparkSession, root: str) -> DataFrame:
     """Data lines a staged file holds more than once."""
-    from orderlens.operators import loading
     _, lines, checked = _checked(spark, root)
     return loading.repeated_staged_lines(checked, lines)
 
 
 def dataset_completeness(spark: SparkSession, root: str) -> DataFrame:
     """Per batch and dataset: accepted files and rows, and whether it is missing."""
-    from orderlens.operators import loading
     files, lines, checked = _checked(spark, root, materialize=True)
     return loading.dataset_completeness(files, loading.loaded_counts(checked, lines))
 
 
 def _load(spark: SparkSession, root: str):
-    from orderlens.plans.staged import load_staging
     files, lines = _staging(spark, root)
-    return load_staging(files, lines, materialize=True)
+    return staged.load_staging(files, lines, materialize=True)
 
 
 def staged_category_kpis(spark: SparkSession, root: str) -> DataFrame:
     """Category KPIs of the accepted staged files alone."""
-    from orderlens.plans import staged
     return staged.staged_category_kpis(_load(spark, root))
 
 
 def staged_order_kpis(spark: SparkSession, root: str) -> DataFrame:
     """Daily order KPIs of the accepted staged files alone."""
-    from orderlens.plans import staged
     return staged.staged_order_kpis(_load(spark, root))
 
 
 def staged_integrity_report(spark: SparkSession, root: str) -> DataFrame:
     """Broken foreign keys among accepted staged order lines."""
-    from orderlens.plans import staged
     return staged.staged_integrity_report(_load(spark, root))
 
 
 # --- batch-by-batch processing ---------------------------------------------
 
 def _batches(spark: SparkSession, root: str):
-    from orderlens.plans import batches
-    from orderlens.plans.staged import load_staging
     files, lines = _staging(spark, root)
-    load = load_staging(files, lines, materialize=True)
+    load = staged.load_staging(files, lines, materialize=True)
     log = batches.schedule_log(batches.batch_flags(files, load.loaded_counts()))
     return load, batches.schedule(log).checkpoint(eager=True)
 
@@ -353,35 +338,29 @@ def processed_ledger(spark: SparkSession, root: str) -> DataFrame:
     """Per listed file: arrival batch, status, processing batch and zone.
 
     Needs only loaded row counts per file, not the typed rows."""
-    from orderlens.operators.loading import loaded_counts
-    from orderlens.plans import batches
     files, lines, checked = _checked(spark, root, materialize=True)
-    log = batches.schedule_log(batches.batch_flags(files, loaded_counts(checked, lines)))
+    log = batches.schedule_log(batches.batch_flags(files, loading.loaded_counts(checked, lines)))
     return batches.processed_ledger(checked, batches.schedule(log))
 
 
 def incremental_kpis(spark: SparkSession, root: str) -> DataFrame:
     """The category store after processing the staged batches in order, with
     hold-back; the latest batch computing a key wins."""
-    from orderlens.plans import batches
     load, sched = _batches(spark, root)
     computed = batches.batch_category_kpis(load, sched)
-    return serving.upsert(read_category_store(spark, root), computed, ["category", "order_date"])
+    return serving.upsert(read_category_store(spark, root), computed, CATEGORY_STORE_KEY)
 
 
 def stranded_items(spark: SparkSession, root: str) -> DataFrame:
     """Staged lines whose order only arrived in a later processed batch."""
-    from orderlens.plans import batches
     load, sched = _batches(spark, root)
     return batches.stranded_items(load, sched)
 
 
 def audit_events(spark: SparkSession, root: str) -> DataFrame:
     """All validation and transformation events over the staged batches."""
-    from orderlens.plans import batches
-    from orderlens.plans.staged import load_staging
     files, lines = _staging(spark, root)
-    load = load_staging(files, lines, materialize=True)
+    load = staged.load_staging(files, lines, materialize=True)
     log = batches.schedule_log(batches.batch_flags(files, load.loaded_counts())).checkpoint(eager=True)
     return batches.audit_events(files, load, log)
 
@@ -389,22 +368,17 @@ def audit_events(spark: SparkSession, root: str) -> DataFrame:
 # --- jobs ------------------------------------------------------------------
 
 def _stores(spark: SparkSession, root: str):
-    from orderlens.plans.jobs import Stores
     return Stores(category=read_category_store(spark, root), daily=read_daily_store(spark, root))
 
 
 def validate_staging(spark: SparkSession, root: str) -> DataFrame:
     """Run the validation job over the staging area; the per-file report."""
-    from orderlens.plans.jobs import run_validation
-    from orderlens.session import fresh_run_folder
     files, lines = _staging(spark, root)
     return run_validation(spark, files, lines, fresh_run_folder(spark, "validate_staging"))
 
 
 def transform_kpis(spark: SparkSession, root: str) -> DataFrame:
     """Run the transformation job on the loaded tables; the category store after it."""
-    from orderlens.plans.jobs import run_transformation
-    from orderlens.session import fresh_run_folder
     t = read_retail(spark, root)
     stores = run_transformation(spark, t.products, t.orders, t.items, _stores(spark, root),
                                 fresh_run_folder(spark, "transform_kpis"))
@@ -413,8 +387,6 @@ def transform_kpis(spark: SparkSession, root: str) -> DataFrame:
 
 def upsert_order_kpis(spark: SparkSession, root: str) -> DataFrame:
     """The daily store after merging the order-basis daily KPIs into it."""
-    from orderlens.contracts import DAILY_STORE_KEY
-    from orderlens.session import fresh_run_folder
     merged = serving.upsert(read_daily_store(spark, root), served_order_kpis(spark, root),
                             DAILY_STORE_KEY)
     path = f"{fresh_run_folder(spark, 'upsert_order_kpis')}/daily_kpi_store"
@@ -424,8 +396,6 @@ def upsert_order_kpis(spark: SparkSession, root: str) -> DataFrame:
 
 def validated_kpis(spark: SparkSession, root: str) -> DataFrame:
     """From staged CSV lines to the category store, using accepted files only."""
-    from orderlens.plans.jobs import run_end_to_end
-    from orderlens.session import fresh_run_folder
     files, lines = _staging(spark, root)
     stores = run_end_to_end(spark, files, lines, _stores(spark, root),
                             fresh_run_folder(spark, "validated_kpis"))
