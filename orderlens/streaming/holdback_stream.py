@@ -82,12 +82,17 @@ class HoldBackStream:
             .where(F.col(EPOCH) < epoch).select("path")
         pending_files = (read_epochs(spark, self.path("files"), FILES_SCHEMA)
                          .where((F.col(EPOCH) <= epoch) & (F.col("status") == VALIDATED))
-                         .select("path").join(done, "path", "left_anti")
+                         .select("path", EPOCH).join(done, "path", "left_anti")
                          .checkpoint(eager=True))
+        # Rows of pending files lie in the epochs since the oldest pending
+        # file arrived; reading only those partitions bounds the work per
+        # epoch by the pending window, not by all history.
+        first = pending_files.agg(F.min(EPOCH)).first()[0]
+        first = epoch if first is None else first
         pending = {}
         for d in DATASETS:
             table = read_epochs(spark, self.path(f"raw/{d}"), staged_schema(d))
-            upto = table.where(F.col(EPOCH) <= epoch).drop(EPOCH)
+            upto = table.where((F.col(EPOCH) >= first) & (F.col(EPOCH) <= epoch)).drop(EPOCH)
             pending[d] = upto.join(pending_files.select(F.col("path").alias("source_file")),
                                    "source_file", "left_semi").checkpoint(eager=True)
         missing = missing_datasets(pending[PRODUCTS], pending[ORDERS], pending[ORDER_ITEMS])

@@ -120,9 +120,16 @@ class StagingStream:
             old[d] = table.where(F.col(EPOCH) < epoch).drop(EPOCH)
         orders_all = old[ORDERS].unionByName(new[ORDERS])
         products_all = old[PRODUCTS].unionByName(new[PRODUCTS])
+        # Old lines can only gain fact rows through this epoch's orders or
+        # products, so they are first narrowed to those keys (a semi join
+        # against the small delta) before the joins.
+        new_order_ids = new[ORDERS].select("order_id")
+        new_product_ids = new[PRODUCTS].select(F.col("id").alias("product_id"))
+        old_by_order = old[ORDER_ITEMS].join(new_order_ids, "order_id", "left_semi")
+        old_by_product = old[ORDER_ITEMS].join(new_product_ids, "product_id", "left_semi")
         delta = (sales_fact(new[ORDER_ITEMS], orders_all, products_all)
-                 .unionByName(sales_fact(old[ORDER_ITEMS], new[ORDERS], products_all))
-                 .unionByName(sales_fact(old[ORDER_ITEMS], old[ORDERS], new[PRODUCTS])))
+                 .unionByName(sales_fact(old_by_order, new[ORDERS], products_all))
+                 .unionByName(sales_fact(old_by_product, old[ORDERS], new[PRODUCTS])))
         write_epoch(delta.select(*SALES_FACT_COLUMNS), f"{self.out}/fact", epoch)
 
 
