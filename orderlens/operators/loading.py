@@ -13,7 +13,7 @@ partition otherwise.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.contracts import COLUMN_TYPES, CONTRACT_COLUMNS, DATASETS
@@ -49,22 +49,56 @@ def _with_field_count(rows: DataFrame) -> DataFrame:
         .withColumn("n_fields", F.size("_fields"))
 
 
-def field_texts(checked: DataFrame, lines: DataFrame, dataset: str) -> DataFrame:
-    """Loadable lines of a dataset's validated files with one unquoted text
-    column per contract column (``_text_<name>``, null for an empty field)."""
-    names = CONTRACT_COLUMNS[dataset]
-    files = checked.where((F.col("status") == VALIDATED) & (F.col("dataset") == dataset)).select(
-        "path", "batch_id", "header_line_no", "n_columns",
-        *[F.array_position("columns", c).cast("int").alias(f"_pos_{c}") for c in names])
+# Widest contract: every dataset's field texts fit these positional columns.
+MAX_COLUMNS = max(len(cols) for cols in CONTRACT_COLUMNS.values())
+
+
+def _positions(dataset: Column, columns: Column) -> list[Column]:
+    """Per contract slot i, the 1-based position in the file's header of the
+    dataset's i-th contract column (null past the dataset's contract)."""
+    out = []
+    for i in range(MAX_COLUMNS):
+        expr = F.lit(None).cast("int")
+        for d in DATASETS:
+            names = CONTRACT_COLUMNS[d]
+            if i < len(names):
+                expr = F.when(dataset == d, F.array_position(columns, names[i]).cast("int")) \
+                    .otherwise(expr)
+        out.append(expr.alias(f"_pos{i}"))
+    return out
+
+
+def loadable_texts(checked: DataFrame, lines: DataFrame) -> DataFrame:
+    """Every loadable line of every validated file, in one pass over the lines.
+
+    Columns: source_file, line_no, batch_id, dataset and ``_t0`` .. ``_t9``, the
+    unquoted field texts in the dataset's contract order (null for an empty
+    field).  Each dataset's typed rows are a projection of its rows here.
+    """
+    files = checked.where(F.col("status") == VALIDATED).select(
+        "path", "dataset", "batch_id", "header_line_no", "n_columns",
+        *_positions(F.col("dataset"), F.col("columns")))
     text = drop_trailing_cr(F.col("line"))
     joined = lines.join(files, "path", "inner")
     rows = joined.where((F.col("line_no") > F.col("header_line_no")) & (text != ""))
     rows = rows.withColumn("_fields", split_fields(text))
     rows = rows.where(F.size("_fields") == F.col("n_columns"))
     return rows.select(
-        F.col("path").alias("source_file"), "line_no", "batch_id",
-        *[empty_as_null(unquote(F.try_element_at("_fields", F.col(f"_pos_{c}")))).alias(f"_text_{c}")
-          for c in names])
+        F.col("path").alias("source_file"), "line_no", "batch_id", "dataset",
+        *[empty_as_null(unquote(F.try_element_at("_fields", F.col(f"_pos{i}")))).alias(f"_t{i}")
+          for i in range(MAX_COLUMNS)])
+
+
+def field_texts(checked: DataFrame, lines: DataFrame, dataset: str,
+                texts: DataFrame | None = None) -> DataFrame:
+    """Loadable lines of a dataset's validated files with one text column per
+    contract column (``_text_<name>``).  ``texts`` may hold a materialised
+    ``loadable_texts`` to read instead of the lines."""
+    texts = loadable_texts(checked, lines) if texts is None else texts
+    rows = texts.where(F.col("dataset") == dataset)
+    return rows.select("source_file", "line_no", "batch_id",
+                       *[F.col(f"_t{i}").alias(f"_text_{c}")
+                         for i, c in enumerate(CONTRACT_COLUMNS[dataset])])
 
 
 def typed_rows(texts: DataFrame, dataset: str, keep_texts: bool = False) -> DataFrame:
@@ -76,10 +110,11 @@ def typed_rows(texts: DataFrame, dataset: str, keep_texts: bool = False) -> Data
     return texts.select(*typed, "source_file", "line_no", "batch_id", *extra)
 
 
-def csv_scan(checked: DataFrame, lines: DataFrame, dataset: str) -> DataFrame:
+def csv_scan(checked: DataFrame, lines: DataFrame, dataset: str,
+             texts: DataFrame | None = None) -> DataFrame:
     """Typed rows of a dataset's validated staged files, with source_file, line_no
     and the file's upload batch_id."""
-    return typed_rows(field_texts(checked, lines, dataset), dataset)
+    return typed_rows(field_texts(checked, lines, dataset, texts), dataset)
 
 
 def quarantine_rows(checked: DataFrame, lines: DataFrame) -> DataFrame:
@@ -107,13 +142,16 @@ def line_outcomes(checked: DataFrame, lines: DataFrame) -> DataFrame:
         F.coalesce(F.col("quarantined_lines"), zero).alias("quarantined_lines"))
 
 
-def unparsed_fields(checked: DataFrame, lines: DataFrame) -> DataFrame:
-    """Per validated file and typed column: non-empty fields that load as null."""
+def unparsed_fields(checked: DataFrame, lines: DataFrame,
+                    texts: DataFrame | None = None) -> DataFrame:
+    """Per validated file and typed column: non-empty fields that load as null.
+    ``texts`` may hold a materialised ``loadable_texts`` to read instead."""
+    texts = loadable_texts(checked, lines) if texts is None else texts
     parts = []
     for dataset in DATASETS:
         types = COLUMN_TYPES[dataset]
         typed_cols = [c for c in CONTRACT_COLUMNS[dataset] if _type_name(types[c]) != "string"]
-        rows = typed_rows(field_texts(checked, lines, dataset), dataset, keep_texts=True)
+        rows = typed_rows(field_texts(checked, lines, dataset, texts), dataset, keep_texts=True)
         bad = {c: F.col(f"_text_{c}").isNotNull() & F.col(c).isNull() for c in typed_cols}
         per_file = rows.groupBy("source_file").agg(
             *[F.count_if(bad[c]).alias(f"_n_{c}") for c in typed_cols],

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from orderlens.contracts import ORDER_ITEMS, ORDERS, PRODUCTS
 from orderlens.operators import integrity, kpis
 from orderlens.operators.fact import order_lines, sales_fact
-from orderlens.operators.loading import csv_scan
+from orderlens.operators.loading import csv_scan, loadable_texts
 from orderlens.operators.validation import VALIDATED, checked_files
 
 
@@ -52,14 +52,16 @@ def load_staging(landing_files: DataFrame, landing_lines: DataFrame,
                  materialize: bool = False) -> StagedLoad:
     """Check every listed file and load the validated ones.
 
-    With ``materialize`` the loaded rows are checkpointed too, for plans that
-    use them several times (batch schedules, jobs that write them).
+    With ``materialize`` the loadable field texts are checkpointed too, for
+    plans that use the rows several times (batch schedules, staged KPIs).
     """
     checked = checked_table(landing_files, landing_lines)
+    # With ``materialize`` the lines are split once for all three datasets and
+    # the field texts checkpointed; the typed rows are projections of them.
+    texts = loadable_texts(checked, landing_lines).checkpoint(eager=True) if materialize else None
 
     def scan(dataset: str) -> DataFrame:
-        rows = csv_scan(checked, landing_lines, dataset)
-        return rows.checkpoint(eager=True) if materialize else rows
+        return csv_scan(checked, landing_lines, dataset, texts)
 
     return StagedLoad(checked=checked, products=scan(PRODUCTS), orders=scan(ORDERS),
                       items=scan(ORDER_ITEMS))

@@ -290,7 +290,8 @@ def promote_and_quarantine(spark: SparkSession, root: str) -> DataFrame:
 def unparsed_fields(spark: SparkSession, root: str) -> DataFrame:
     """Per validated file and typed column: fields that could not be parsed."""
     _, lines, checked = _checked(spark, root, materialize=True)
-    return loading.unparsed_fields(checked, lines)
+    texts = loading.loadable_texts(checked, lines).checkpoint(eager=True)
+    return loading.unparsed_fields(checked, lines, texts)
 
 
 def repeated_staged_lines(spark: SparkSession, root: str) -> DataFrame:
