@@ -70,7 +70,7 @@ class HoldBackStream:
 
     def process(self, files: DataFrame, epoch: int) -> None:
         spark = files.sparkSession
-        load = load_staging(files, self.lines)
+        load = load_staging(files, self.lines, materialize=True)
         batch_id = files.agg(F.max("batch_id")).first()[0]
         batch = F.lit(batch_id).cast("bigint")
         write_epoch(load.checked.select(*FILES_SCHEMA.names), self.path("files"), epoch)

@@ -107,7 +107,7 @@ class StagingStream:
 
     def process(self, files: DataFrame, epoch: int) -> None:
         spark = files.sparkSession
-        load = load_staging(files, self.lines)
+        load = load_staging(files, self.lines, materialize=True)
         write_epoch(validation_report(load), f"{self.out}/routing", epoch)
         write_epoch(quarantine_rows(load.checked, self.lines), f"{self.out}/quarantine", epoch)
         rows = {PRODUCTS: load.products, ORDERS: load.orders, ORDER_ITEMS: load.items}
