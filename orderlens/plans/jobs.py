@@ -8,9 +8,11 @@ tables on the order basis, upserts them into the stores, records processed
 files in a ledger and writes audit events.  ``run_end_to_end`` feeds the rows
 accepted by validation straight into the transformation.
 
-Outputs go to the folder the caller names; stores are read from one folder and
-the upserted stores written to another, so a store is never overwritten while
-it is read.  Re-running a job on the same inputs writes the same tables.
+Outputs go to a new folder the caller names (existing tables there are never
+replaced; a job fails rather than overwrite).  Stores are read from one
+folder and the upserted stores written to another, so a store is never
+overwritten while it is read.  Re-running a job on the same inputs into a new
+folder writes the same tables.
 """
 
 from __future__ import annotations
@@ -42,7 +44,8 @@ class Stores:
 
 
 def _write(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
-    writer = df.write.mode("overwrite")
+    """Write a new table; an existing path is an error, never replaced."""
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -80,7 +83,7 @@ def run_validation(spark: SparkSession, landing_files: DataFrame, landing_lines:
         (F.count(F.lit(1)) > 0).alias("validated"),
         F.bool_or(F.col("status") == VALIDATED).alias("has_valid_files"))
     verdict.select("validated", F.coalesce("has_valid_files", F.lit(False)).alias("has_valid_files")) \
-        .coalesce(1).write.mode("overwrite").json(f"{out}/verdict")
+        .coalesce(1).write.mode("errorifexists").json(f"{out}/verdict")
     batch = F.lit(run_id).cast("bigint")
     checked_with_target = load.checked.withColumn(
         "_target", target_key(F.col("status"), F.col("dataset"), F.col("file_name")))

@@ -391,7 +391,7 @@ def upsert_order_kpis(spark: SparkSession, root: str) -> DataFrame:
     merged = serving.upsert(read_daily_store(spark, root), served_order_kpis(spark, root),
                             DAILY_STORE_KEY)
     path = f"{fresh_run_folder(spark, 'upsert_order_kpis')}/daily_kpi_store"
-    merged.write.mode("overwrite").parquet(path)
+    merged.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 

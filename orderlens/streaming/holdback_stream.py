@@ -32,7 +32,7 @@ from orderlens.plans import audit
 from orderlens.plans.jobs import Stores, missing_datasets
 from orderlens.plans.staged import load_staging
 from orderlens.streaming.staging_stream import (EPOCH, epoch_path, init_table, listing_stream,
-                                                read_epochs, staged_schema, write_epoch)
+                                                read_epochs, seeded, staged_schema, write_epoch)
 
 FILES_SCHEMA = T.StructType([
     T.StructField("path", T.StringType()), T.StructField("dataset", T.StringType()),
@@ -139,7 +139,7 @@ def run_holdback_stream(spark: SparkSession, listing_folder: str, lines: DataFra
     checkpoint, so a later run continues after the last committed batch."""
     processor = HoldBackStream(lines, out)
     checkpoint = checkpoint or f"{out}/checkpoint"
-    if not _started(spark, out):
+    if not seeded(spark, f"{out}/stores/category"):
         processor.init(spark, stores)
     query = (listing_stream(spark, listing_folder).writeStream
              .foreachBatch(processor.process)
@@ -149,15 +149,6 @@ def run_holdback_stream(spark: SparkSession, listing_folder: str, lines: DataFra
     return query
 
 
-def _started(spark: SparkSession, out: str) -> bool:
-    """Whether the output folder was already seeded by an earlier run."""
-    try:
-        spark.read.parquet(epoch_path(f"{out}/stores/category", -1)).schema
-        return True
-    except Exception:
-        return False
-
-
 def latest(spark: SparkSession, out: str, name: str, schema: T.StructType) -> DataFrame:
     """The newest snapshot of a store."""
     table = read_epochs(spark, f"{out}/stores/{name}", schema)

@@ -17,6 +17,7 @@ the maintained fact.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -72,7 +73,9 @@ def epoch_path(base: str, epoch: int) -> str:
 
 
 def write_epoch(df: DataFrame, base: str, epoch: int) -> None:
-    """Write (or on replay, rewrite) one epoch's partition of a table."""
+    """Write one epoch's partition of a stream's table.  When Spark replays an
+    epoch after a failure, the partition is rewritten with the same rows; it
+    only ever holds what this processor wrote for that epoch."""
     df.write.mode("overwrite").parquet(epoch_path(base, epoch))
 
 
@@ -82,6 +85,15 @@ def read_epochs(spark: SparkSession, base: str, schema: T.StructType) -> DataFra
     return spark.read.schema(full).parquet(base)
 
 
+def seeded(spark: SparkSession, base: str) -> bool:
+    """Whether a table was already seeded by an earlier run of the stream."""
+    try:
+        spark.read.parquet(epoch_path(base, -1)).schema
+        return True
+    except AnalysisException:
+        return False
+
+
 def init_table(spark: SparkSession, base: str, schema: T.StructType) -> None:
     """Create the table with an empty seed partition so that it can be read
     before the first epoch."""
@@ -138,7 +150,8 @@ def run_staging_stream(spark: SparkSession, listing_folder: str, lines: DataFram
     """Start the stream; with ``available_now`` it processes what is listed and
     stops.  Progress is kept in ``checkpoint`` (default ``<out>/checkpoint``)."""
     processor = StagingStream(lines, out)
-    processor.init(spark)
+    if not seeded(spark, f"{out}/fact"):
+        processor.init(spark)
     writer = (listing_stream(spark, listing_folder).writeStream
               .foreachBatch(processor.process)
               .option("checkpointLocation", checkpoint or f"{out}/checkpoint"))

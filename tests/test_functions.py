@@ -10,6 +10,7 @@ from orderlens.functions import csv_text, rounding, time_keys
 from tests.staging_model import split_csv, unquote
 
 
+# Lines made up for the test, some deliberately malformed (an unclosed quote).
 @pytest.mark.parametrize("line, fields", [
     ("a,,b", ["a", "", "b"]),
     (",a", ["", "a"]),
