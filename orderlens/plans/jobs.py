@@ -63,9 +63,10 @@ def run_validation(spark: SparkSession, landing_files: DataFrame, landing_lines:
 
     Writes under ``out``: ``report`` (per file, with its target zone key),
     ``raw/dataset=<d>`` (the raw zone: typed rows of validated files, with
-    source file and line), ``quarantine`` (the rejected zone and unloadable
-    lines: every data line of a rejected file, and lines of validated files
-    with a wrong field count, with the reason), ``integrity`` (orphan counts),
+    source file and line), ``quarantine`` partitioned by reason
+    (``reason=rejected_file`` is the rejected zone, every data line of a
+    rejected file; ``reason=field_count`` holds lines of validated files with a
+    wrong field count), ``integrity`` (orphan counts),
     ``verdict`` (one JSON row) and ``events`` (JSON lines).  Staged objects
     themselves are never moved or deleted.  Returns the report read back from
     its table.
@@ -76,7 +77,7 @@ def run_validation(spark: SparkSession, landing_files: DataFrame, landing_lines:
     for name, rows in ((PRODUCTS, load.products), (ORDERS, load.orders), (ORDER_ITEMS, load.items)):
         _write(rows, f"{out}/raw/dataset={name}")
     raw = {d: spark.read.parquet(f"{out}/raw/dataset={d}") for d in (PRODUCTS, ORDERS, ORDER_ITEMS)}
-    _write(quarantine_rows(load.checked, landing_lines), f"{out}/quarantine")
+    _write(quarantine_rows(load.checked, landing_lines), f"{out}/quarantine", ("reason",))
     integrity = integrity_report(raw[ORDER_ITEMS], raw[ORDERS], raw[PRODUCTS])
     _write(integrity, f"{out}/integrity")
     verdict = load.checked.agg(
@@ -116,9 +117,10 @@ def run_transformation(spark: SparkSession, products: DataFrame, orders: DataFra
     """Compute both KPI tables and upsert them; returns the stores after the run.
 
     Rows of files the ``ledger`` lists are skipped.  When a dataset has no rows
-    nothing is computed; the stores are written unchanged and a warning event
-    names the missing datasets.  Writes ``category_kpi_store``,
-    ``daily_kpi_store``, ``ledger`` (processed files) and ``events`` under ``out``.
+    nothing is computed or written but a warning event naming the missing
+    datasets, and the given stores are returned.  Otherwise writes
+    ``category_kpi_store``, ``daily_kpi_store``, ``ledger`` (processed files)
+    and ``events`` under ``out``.
     """
     products, orders, items = (unprocessed(df, ledger) for df in (products, orders, items))
     batch = F.lit(run_id).cast("bigint")
@@ -131,8 +133,7 @@ def run_transformation(spark: SparkSession, products: DataFrame, orders: DataFra
                             level=F.lit("warning"), message=F.lit("datasets missing"),
                             missing_datasets=F.array(*[F.lit(d) for d in sorted(absent)]))
         audit.write_events(started.unionByName(warn), f"{out}/events")
-        _write(stores.category, f"{out}/category_kpi_store")
-        _write(stores.daily, f"{out}/daily_kpi_store")
+        return stores
     else:
         lines = order_lines(items, orders)
         category = serving.served_category_kpis(kpis.category_kpis_from_lines(lines, products))
