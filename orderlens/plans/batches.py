@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from orderlens.contracts import DATASETS
 from orderlens.operators import kpis, serving
 from orderlens.operators.fact import order_lines, sales_fact
-from orderlens.operators.validation import VALIDATED
+from orderlens.operators.validation import VALIDATED, batch_verdict, target_key
+from orderlens.plans import audit
 from orderlens.plans.staged import StagedLoad
 
 BATCH = "processed_batch"
@@ -158,9 +159,6 @@ def batch_integrity(load: StagedLoad, sched: DataFrame) -> DataFrame:
 
 def audit_events(landing_files: DataFrame, load: StagedLoad, log: DataFrame) -> DataFrame:
     """Validation and transformation events of every batch in order."""
-    from orderlens.operators.validation import batch_verdict, target_key
-    from orderlens.plans import audit
-
     sched = schedule(log)
     checked = load.checked.withColumn(
         "_target", target_key(F.col("status"), F.col("dataset"), F.col("file_name")))
