@@ -100,6 +100,26 @@ def init_table(spark: SparkSession, base: str, schema: T.StructType) -> None:
     spark.createDataFrame([], schema).write.mode("overwrite").parquet(epoch_path(base, -1))
 
 
+def delta_fact(old: dict[str, DataFrame], new: dict[str, DataFrame]) -> DataFrame:
+    """Fact rows that ``new`` rows add to the fact of ``old`` rows.
+
+    Both map each dataset name to its rows.  With L, O, P the old rows and dL,
+    dO, dP the new ones: dL x (O+dO) x (P+dP) + L x dO x (P+dP) + L x O x dP.
+    Old lines can only gain fact rows through the new orders or products, so
+    they are first narrowed to those keys (a semi join against the small delta)
+    before the joins.
+    """
+    orders_all = old[ORDERS].unionByName(new[ORDERS])
+    products_all = old[PRODUCTS].unionByName(new[PRODUCTS])
+    new_order_ids = new[ORDERS].select("order_id")
+    new_product_ids = new[PRODUCTS].select(F.col("id").alias("product_id"))
+    old_by_order = old[ORDER_ITEMS].join(new_order_ids, "order_id", "left_semi")
+    old_by_product = old[ORDER_ITEMS].join(new_product_ids, "product_id", "left_semi")
+    return (sales_fact(new[ORDER_ITEMS], orders_all, products_all)
+            .unionByName(sales_fact(old_by_order, new[ORDERS], products_all))
+            .unionByName(sales_fact(old_by_product, old[ORDERS], new[PRODUCTS])))
+
+
 class StagingStream:
     """``foreachBatch`` processor of new staged objects."""
 
@@ -130,18 +150,7 @@ class StagingStream:
             table = read_epochs(spark, self.raw(d), staged_schema(d))
             new[d] = table.where(F.col(EPOCH) == epoch).drop(EPOCH)
             old[d] = table.where(F.col(EPOCH) < epoch).drop(EPOCH)
-        orders_all = old[ORDERS].unionByName(new[ORDERS])
-        products_all = old[PRODUCTS].unionByName(new[PRODUCTS])
-        # Old lines can only gain fact rows through this epoch's orders or
-        # products, so they are first narrowed to those keys (a semi join
-        # against the small delta) before the joins.
-        new_order_ids = new[ORDERS].select("order_id")
-        new_product_ids = new[PRODUCTS].select(F.col("id").alias("product_id"))
-        old_by_order = old[ORDER_ITEMS].join(new_order_ids, "order_id", "left_semi")
-        old_by_product = old[ORDER_ITEMS].join(new_product_ids, "product_id", "left_semi")
-        delta = (sales_fact(new[ORDER_ITEMS], orders_all, products_all)
-                 .unionByName(sales_fact(old_by_order, new[ORDERS], products_all))
-                 .unionByName(sales_fact(old_by_product, old[ORDERS], new[PRODUCTS])))
+        delta = delta_fact(old, new)
         write_epoch(delta.select(*SALES_FACT_COLUMNS), f"{self.out}/fact", epoch)
 
 
