@@ -67,12 +67,16 @@ def catalog(products: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return products.select(*by, F.col("id").alias("product_id"), "category", "brand")
 
 
+def fact_from_lines(lines: DataFrame, products: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The sales fact of lines already joined to their orders (``order_lines``)."""
+    return lines.join(catalog(products, by), [*by, "product_id"], "inner") \
+        .select(*by, *SALES_FACT_COLUMNS)
+
+
 def sales_fact(items: DataFrame, orders: DataFrame, products: DataFrame,
                basis: str = "order", by: Sequence[str] = ()) -> DataFrame:
     """One row per (line, matching order, matching product)."""
-    lines = order_lines(items, orders, basis, by)
-    return lines.join(catalog(products, by), [*by, "product_id"], "inner") \
-        .select(*by, *SALES_FACT_COLUMNS)
+    return fact_from_lines(order_lines(items, orders, basis, by), products, by)
 
 
 # --- reference SQL (DuckDB) ------------------------------------------------

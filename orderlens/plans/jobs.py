@@ -19,13 +19,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.contracts import (CATEGORY_STORE_KEY, DAILY_STORE_KEY, ORDER_ITEMS, ORDERS,
                                  PRODUCTS)
 from orderlens.operators import kpis, serving
-from orderlens.operators.fact import order_lines, sales_fact
+from orderlens.operators.fact import fact_from_lines, order_lines
 from orderlens.operators.integrity import integrity_report
 from orderlens.operators.loading import quarantine_rows
 from orderlens.operators.validation import VALIDATED, target_key
@@ -135,12 +136,16 @@ def run_transformation(spark: SparkSession, products: DataFrame, orders: DataFra
         audit.write_events(started.unionByName(warn), f"{out}/events")
         return stores
     else:
-        lines = order_lines(items, orders)
+        # Both KPI tables start from the lines joined to their orders, the
+        # largest join of the job: compute it once and keep it on disk for the
+        # two aggregations (lost blocks are recomputed from the plan).
+        lines = order_lines(items, orders).persist(StorageLevel.DISK_ONLY)
         category = serving.served_category_kpis(kpis.category_kpis_from_lines(lines, products))
-        daily = serving.served_order_kpis(kpis.order_kpis_from_fact(sales_fact(items, orders, products)))
+        daily = serving.served_order_kpis(kpis.order_kpis_from_fact(fact_from_lines(lines, products)))
         _write(serving.upsert(stores.category, category, CATEGORY_STORE_KEY),
                f"{out}/category_kpi_store")
         _write(serving.upsert(stores.daily, daily, DAILY_STORE_KEY), f"{out}/daily_kpi_store")
+        lines.unpersist()
         files = (products.select("source_file").unionByName(orders.select("source_file"))
                  .unionByName(items.select("source_file")).distinct()
                  .select(F.col("source_file").alias("path"), batch.alias("processed_batch")))
