@@ -1,9 +1,10 @@
 """Entry point of the validation job: ``python -m orderlens.validate``.
 
-Reads ``landing_files`` and ``landing_lines`` from the folder named by
-``ORDERLENS_TABLES``, writes the zones, report, verdict and events below
-``ORDERLENS_OUTPUT`` (a fresh folder under the checkpoint root if unset) and
-prints the verdict as JSON.
+Reads the staging area either from a folder of CSV objects named by
+``ORDERLENS_STAGING`` (tagged with upload batch ``ORDERLENS_BATCH``, default 1)
+or as ``landing_files`` and ``landing_lines`` tables in ``ORDERLENS_TABLES``.
+Writes the zones, report, verdict and events into ``ORDERLENS_OUTPUT`` (a fresh
+folder under the checkpoint root if unset) and prints the verdict as JSON.
 """
 
 from __future__ import annotations
@@ -13,16 +14,25 @@ import os
 
 from orderlens.plans.jobs import run_validation
 from orderlens.session import build_session, fresh_run_folder
+from orderlens.sources.staging_folder import landing_files_from_folder, landing_lines_from_folder
 from orderlens.sources.tables import read_landing_files, read_landing_lines
 
 
 def main() -> None:
+    staging = os.environ.get("ORDERLENS_STAGING")
     tables = os.environ.get("ORDERLENS_TABLES")
-    if not tables:
-        raise SystemExit("set ORDERLENS_TABLES to the folder holding the staging tables")
+    if not (staging or tables):
+        raise SystemExit("set ORDERLENS_STAGING to a staging folder or ORDERLENS_TABLES "
+                         "to the folder holding the staging tables")
     spark = build_session()
     out = os.environ.get("ORDERLENS_OUTPUT") or fresh_run_folder(spark, "validation")
-    run_validation(spark, read_landing_files(spark, tables), read_landing_lines(spark, tables), out)
+    if staging:
+        batch = int(os.environ.get("ORDERLENS_BATCH", "1"))
+        files = landing_files_from_folder(spark, staging, batch)
+        lines = landing_lines_from_folder(spark, staging)
+    else:
+        files, lines = read_landing_files(spark, tables), read_landing_lines(spark, tables)
+    run_validation(spark, files, lines, out)
     verdict = spark.read.json(f"{out}/verdict").first().asDict()
     print(json.dumps({**verdict, "output": out}))
 

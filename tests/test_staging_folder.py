@@ -58,3 +58,21 @@ def test_folder_feeds_validation(spark, folder):
     status = {r.path: r.status for r in validation.schema_check(validation.checked_files(files, lines)).collect()}
     assert status == {"staging/orders/a.csv": "validated", "staging/orders/zero.csv": "error",
                       "staging/products/deep/with space+plus.csv": "validated"}
+
+
+def test_validate_entry_point_reads_a_staging_folder(spark, folder, monkeypatch, capsys):
+    import json
+
+    from orderlens import validate
+    from orderlens.session import fresh_run_folder
+
+    out = fresh_run_folder(spark, "test-validate-cli")
+    monkeypatch.setenv("ORDERLENS_STAGING", folder)
+    monkeypatch.setenv("ORDERLENS_BATCH", "4")
+    monkeypatch.setenv("ORDERLENS_OUTPUT", out)
+    validate.main()
+    printed = json.loads(capsys.readouterr().out.strip().splitlines()[-1])
+    assert printed["validated"] and printed["has_valid_files"] and printed["output"] == out
+    report = {r.path: r.status for r in spark.read.parquet(f"{out}/report").collect()}
+    assert report["staging/orders/a.csv"] == "validated"
+    assert report["staging/orders/zero.csv"] == "error"
