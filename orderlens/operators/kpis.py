@@ -247,6 +247,36 @@ def fulfilment_times(orders: DataFrame) -> DataFrame:
     )
 
 
+# Rank accuracy of the lead-time percentiles: the returned value's rank is
+# within rows / PERCENTILE_ACCURACY of the exact one; each group keeps a sketch
+# of bounded size, so a busy day never holds all its values in one task.
+PERCENTILE_ACCURACY = 10000
+
+
+def fulfilment_percentiles(orders: DataFrame) -> DataFrame:
+    """Per day of order creation and order status: orders, and the median and
+    95th percentile hours from creation to shipping and to delivery (over
+    orders having both times)."""
+    rows = orders.where(F.col("created_at").isNotNull()).withColumn(
+        "order_date", F.col("created_at").cast("date"))
+
+    def hours(end: str) -> Column:
+        return F.timestamp_diff("MICROSECOND", F.col("created_at"), F.col(end)).cast("double") \
+            / F.lit(3.6e9)
+
+    def quantiles(end: str) -> Column:
+        return F.percentile_approx(hours(end), [0.5, 0.95], PERCENTILE_ACCURACY)
+
+    per = rows.groupBy("order_date", "status").agg(
+        F.count(F.lit(1)).alias("orders"),
+        quantiles("shipped_at").alias("_ship"), quantiles("delivered_at").alias("_deliver"))
+    return per.select(
+        "order_date", "status", "orders",
+        F.col("_ship")[0].alias("p50_hours_to_ship"), F.col("_ship")[1].alias("p95_hours_to_ship"),
+        F.col("_deliver")[0].alias("p50_hours_to_deliver"),
+        F.col("_deliver")[1].alias("p95_hours_to_deliver"))
+
+
 # --- views over the category KPIs ------------------------------------------
 
 def category_revenue_share(category: DataFrame) -> DataFrame:

@@ -119,6 +119,11 @@ def fulfilment_times(spark: SparkSession, root: str) -> DataFrame:
     return kpis.fulfilment_times(read_retail(spark, root).orders)
 
 
+def fulfilment_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    """Daily median and 95th percentile lead times to shipping and delivery, per status."""
+    return kpis.fulfilment_percentiles(read_retail(spark, root).orders)
+
+
 def category_revenue_share(spark: SparkSession, root: str) -> DataFrame:
     return kpis.category_revenue_share(category_kpis(spark, root))
 
