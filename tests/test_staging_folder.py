@@ -76,3 +76,23 @@ def test_validate_entry_point_reads_a_staging_folder(spark, folder, monkeypatch,
     report = {r.path: r.status for r in spark.read.parquet(f"{out}/report").collect()}
     assert report["staging/orders/a.csv"] == "validated"
     assert report["staging/orders/zero.csv"] == "error"
+
+
+def test_line_numbers_survive_file_splits(spark, tmp_path):
+    base = tmp_path / "bucket" / "staging" / "orders"
+    base.mkdir(parents=True)
+    # Made-up order lines, enough to span several small file splits.
+    lines = ["order_id,user_id,status,created_at,returned_at,shipped_at,delivered_at,num_of_item"]
+    lines += [f"{i},{i % 7},shipped,2026-01-01 10:00:00,,,,1" for i in range(1, 3001)]
+    (base / "big.csv").write_text("\n".join(lines) + "\n")
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        root = str(tmp_path / "bucket" / "staging")
+        blocks = (spark.read.option("recursiveFileLookup", "true").text(root)
+                  .select("_metadata.file_block_start").distinct().count())
+        assert blocks > 1
+        got = sorted((r.line_no, r.line) for r in landing_lines_from_folder(spark, root).collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    assert got == [(i + 1, line) for i, line in enumerate(lines)]
