@@ -96,3 +96,17 @@ def test_line_numbers_survive_file_splits(spark, tmp_path):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
     assert got == [(i + 1, line) for i, line in enumerate(lines)]
+
+
+def test_keys_are_relative_to_the_folder_above_the_root(spark):
+    from pyspark.sql import functions as F
+
+    from orderlens.sources.staging_folder import _relative
+
+    cases = [("s3a://bucket/data/staging", "s3a://bucket/data/staging/orders/a.csv"),
+             ("/tmp/x/staging", "file:/tmp/x/staging/orders/b.csv"),
+             ("file:///tmp/x/staging/", "file:///tmp/x/staging/deep/c d.csv")]
+    for root, path in cases:
+        got = spark.createDataFrame([(path,)], "p string").select(
+            _relative(F.col("p"), root).alias("k")).first().k
+        assert got == "staging/" + path.split("/staging/", 1)[1]
