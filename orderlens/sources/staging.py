@@ -65,3 +65,13 @@ def header_scan(manifest: DataFrame, lines: DataFrame) -> DataFrame:
     return heads.select(
         "path", columns.alias("columns"),
         F.when(columns.isNull(), F.lit(0)).otherwise(F.size(columns)).cast("int").alias("n_columns"))
+
+
+# --- reference SQL (DuckDB, over table landing_files) ----------------------
+
+FILE_MANIFEST_SQL = """
+SELECT path, split_part(path, '/', 2) AS dataset, regexp_extract(path, '[^/]*$') AS file_name,
+       size_bytes, modified_at, batch_id
+FROM landing_files
+WHERE path LIKE '%.csv'
+"""
