@@ -5,14 +5,16 @@ Per micro-batch (epoch ``e``) the processor writes, under its output folder:
 * ``routing/epoch=e``: dataset, status and target of each new listed file;
 * ``quarantine/epoch=e``: lines that cannot load, with their reason;
 * ``raw/<dataset>/epoch=e``: typed rows of the new validated files;
-* ``fact/epoch=e``: the fact rows the epoch adds.
+* ``fact/epoch=e``: the fact rows the epoch adds;
+* ``partial/category/epoch=e`` and ``partial/hourly/epoch=e``: additive sums of
+  those rows, which the category and hourly views add up.
 
 The fact is kept exact with delta joins.  With L, O, P the rows loaded before
 ``e`` and dL, dO, dP those of ``e``, the new fact rows are
 ``dL x (O+dO) x (P+dP)  +  L x dO x (P+dP)  +  L x O x dP``, so lines whose
 order or product arrives in a later batch are counted once it arrives, and
-repeated keys multiply rows as in the batch fact.  The KPI views aggregate
-the maintained fact.
+repeated keys multiply rows as in the batch fact.  Views with exact distinct
+counts aggregate the maintained fact; the others sum the per-epoch partials.
 """
 
 from __future__ import annotations
@@ -45,6 +47,16 @@ QUARANTINE_SCHEMA = T.StructType([
     T.StructField("line", T.StringType()), T.StructField("reason", T.StringType()),
 ])
 
+CATEGORY_PARTIAL_SCHEMA = T.StructType([
+    T.StructField("category", T.StringType()), T.StructField("order_date", T.DateType()),
+    T.StructField("revenue", T.DoubleType()), T.StructField("priced", T.LongType()),
+    T.StructField("rows", T.LongType()), T.StructField("returned", T.LongType()),
+])
+
+HOURLY_PARTIAL_SCHEMA = T.StructType([
+    T.StructField("hour_start", T.TimestampNTZType()), T.StructField("revenue", T.DoubleType()),
+])
+
 FACT_SCHEMA = T.StructType([
     T.StructField("order_item_id", T.LongType()), T.StructField("order_id", T.LongType()),
     T.StructField("product_id", T.LongType()), T.StructField("user_id", T.LongType()),
@@ -135,6 +147,8 @@ class StagingStream:
             init_table(spark, self.raw(d), staged_schema(d))
         init_table(spark, f"{self.out}/fact", FACT_SCHEMA)
         init_table(spark, f"{self.out}/routing", ROUTING_SCHEMA)
+        init_table(spark, f"{self.out}/partial/category", CATEGORY_PARTIAL_SCHEMA)
+        init_table(spark, f"{self.out}/partial/hourly", HOURLY_PARTIAL_SCHEMA)
         init_table(spark, f"{self.out}/quarantine", QUARANTINE_SCHEMA)
 
     def process(self, files: DataFrame, epoch: int) -> None:
@@ -152,6 +166,15 @@ class StagingStream:
             old[d] = table.where(F.col(EPOCH) < epoch).drop(EPOCH)
         delta = delta_fact(old, new)
         write_epoch(delta.select(*SALES_FACT_COLUMNS), f"{self.out}/fact", epoch)
+        # Additive partials of the epoch's new fact rows: the category and
+        # hourly views sum these small tables instead of re-reading the fact.
+        added = read_epochs(spark, f"{self.out}/fact", FACT_SCHEMA).where(F.col(EPOCH) == epoch)
+        returned = kpis.is_returned(F.col("status"))
+        category = added.groupBy("category", "order_date").agg(
+            F.sum("sale_price").alias("revenue"), F.count("sale_price").alias("priced"),
+            F.count(F.lit(1)).alias("rows"), F.count_if(returned).alias("returned"))
+        write_epoch(category, f"{self.out}/partial/category", epoch)
+        write_epoch(kpis.hourly_revenue_from_fact(added), f"{self.out}/partial/hourly", epoch)
 
 
 def run_staging_stream(spark: SparkSession, listing_folder: str, lines: DataFrame, out: str,
@@ -188,7 +211,16 @@ def streamed_fact(spark: SparkSession, out: str) -> DataFrame:
 
 
 def streamed_category_kpis(spark: SparkSession, out: str) -> DataFrame:
-    return kpis.category_kpis_from_fact(streamed_fact(spark, out))
+    """Category KPIs summed from the per-epoch partials."""
+    parts = read_epochs(spark, f"{out}/partial/category", CATEGORY_PARTIAL_SCHEMA)
+    total = parts.groupBy("category", "order_date").agg(
+        F.sum("revenue").alias("revenue"), F.sum("priced").alias("priced"),
+        F.sum("rows").alias("rows"), F.sum("returned").alias("returned"))
+    return total.select(
+        "category", "order_date", F.col("revenue").alias("daily_revenue"),
+        F.try_divide(F.col("revenue"), F.col("priced").cast("double")).alias("avg_order_value"),
+        F.try_divide(F.col("returned").cast("double"), F.col("rows").cast("double"))
+        .alias("return_rate"))
 
 
 def streamed_order_kpis(spark: SparkSession, out: str) -> DataFrame:
@@ -196,7 +228,9 @@ def streamed_order_kpis(spark: SparkSession, out: str) -> DataFrame:
 
 
 def streamed_hourly_revenue(spark: SparkSession, out: str) -> DataFrame:
-    return kpis.hourly_revenue_from_fact(streamed_fact(spark, out))
+    """Hourly revenue summed from the per-epoch partials."""
+    parts = read_epochs(spark, f"{out}/partial/hourly", HOURLY_PARTIAL_SCHEMA)
+    return parts.groupBy("hour_start").agg(F.sum("revenue").alias("revenue"))
 
 
 def streamed_orders_per_hour(spark: SparkSession, out: str) -> DataFrame:
