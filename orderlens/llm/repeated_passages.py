@@ -13,9 +13,11 @@ by value and gets those back that occur elsewhere.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,11 +61,14 @@ class Block:
         rows = unpack(packed).combine_chunks()
         self.doc_ids = rows["doc_id"].combine_chunks()
         self.words = split_words(rows["text"].combine_chunks())
-        self.hashes = self.words.hashes()
         self.parts = parts
         self.doc = np.repeat(np.arange(len(rows)), np.diff(self.words.splits))
         self.room = self.words.splits[1:][self.doc] - np.arange(len(self.doc))
 
+    @cached_property
+    def hashes(self) -> np.ndarray:
+        return self.words.hashes()
+
     def keys(self, length: int) -> tuple[np.ndarray, np.ndarray]:
         """Hash of the window that starts at each word, and the part that looks it up."""
         keys = windows(self.hashes, length)
@@ -117,15 +122,11 @@ class Block:
         covered[starts + length] -= 1
         kept = np.cumsum(covered[:-1]) == 0
         before = np.append(0, np.cumsum(kept))[self.words.splits]
-        texts = pa.LargeListArray.from_arrays(pa.array(before), self.words.distinct.take(pa.array(self.words.codes[kept])))
+        words = self.words.distinct.cast(pa.binary()).take(pa.array(self.words.codes[kept]))
+        texts = pc.binary_join(pa.ListArray.from_arrays(pa.array(before.astype(np.int32)), words), b" ")
         n_words = np.diff(self.words.splits)
         return pa.table({"doc_id": self.doc_ids, "n_words": pa.array(n_words), "n_removed": pa.array(n_words - np.diff(before)),
-                         "text": joined(texts)})
-
-
-def joined(texts: pa.Array) -> pa.Array:
-    """The words of each text with one space between them."""
-    return pa.array([b" ".join(words).decode() for words in texts.to_pylist()], pa.string())
+                         "text": texts.cast(pa.string())})
 
 
 VALUES = pa.schema([("part", pa.int32()), ("block", pa.string()), ("found", pa.binary())])

@@ -63,9 +63,16 @@ class PrefixCounter:
         self.pairs = [tuple(pair) for pair in model["merges"]]
         self.ranks = {pair: rank for rank, pair in enumerate(self.pairs)}
         self.made = {a + b: rank for rank, (a, b) in reversed(list(enumerate(self.pairs)))}
-        self.vocab = {token for token in model["vocab"] if token in self.made or len(token.removesuffix(WORD_END)) == 1}
+        # By text: the token inside a word and the one that ends a word, if BPE can make them.
+        self.forms: dict[str, tuple[str | None, str | None]] = {}
+        for token in model["vocab"]:
+            text = token.removesuffix(WORD_END)
+            if token in self.made or len(text) == 1:
+                inside, final = self.forms.get(text, (None, None))
+                self.forms[text] = (inside, token) if text != token else (token, final)
         self.edges: tuple[dict, dict] = ({}, {})
-        self.longest = max(len(token.removesuffix(WORD_END)) for token in self.vocab)
+        self.longest = max(map(len, self.forms))
+        self.may_follow = lru_cache(maxsize=REMEMBERED)(self.stay_apart)
         self.prefixes: dict[str, tuple[str | None, int, int]] = {}
         self.words: dict[bytes, np.ndarray] = {}
 
@@ -82,7 +89,7 @@ class PrefixCounter:
             known = self.edges[side][token] = [*reversed([*known, (node, ends)])]
         return known
 
-    def may_follow(self, before: str | None, token: str) -> bool:
+    def stay_apart(self, before: str | None, token: str) -> bool:
         """Whether BPE leaves the two tokens apart; the empty one is the start of a word.
 
         They are joined if, at some stage, the pair across their border comes before
@@ -106,18 +113,20 @@ class PrefixCounter:
 
     def state(self, text: str, states: list[tuple[str | None, int, int]]) -> tuple[str | None, int, int]:
         """(last token, tokens, tokens if the word ends here) of a text, from the states of its prefixes."""
-        vocab, may_follow = self.vocab, self.may_follow
+        forms, may_follow = self.forms, self.may_follow
         last, count, closed = None, 0, 0
         for start in range(max(0, len(text) - self.longest), len(text)):
-            part = text[start:]
-            if last is None and part in vocab and may_follow(states[start][0], part):
-                last, count = part, states[start][1] + 1
-                if closed:
-                    break
-            if not closed and part + WORD_END in vocab and may_follow(states[start][0], part + WORD_END):
-                closed = states[start][1] + 1
-                if last is not None:
-                    break
+            found = forms.get(text[start:])
+            if found is None:
+                continue
+            inside, final = found
+            before, done, _ = states[start]
+            if inside and last is None and may_follow(before, inside):
+                last, count = inside, done + 1
+            if final and not closed and may_follow(before, final):
+                closed = done + 1
+            if closed and last is not None:
+                break
         return last, count, closed
 
     def piece_counts(self, piece: str) -> list[int]:
