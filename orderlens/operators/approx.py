@@ -29,7 +29,7 @@ def approx_order_kpis(items: DataFrame, orders: DataFrame, products: DataFrame)
     fact = sales_fact(items, orders, products)
     daily = fact.groupBy("order_date").agg(
         F.approx_count_distinct("order_id", RELATIVE_SD).alias("_orders"),
-        F.sum("sale_price").alias("total_revenue"),
+        kpis.money_sum("sale_price").cast("double").alias("total_revenue"),
         F.count("order_item_id").alias("total_items_sold"),
         F.try_divide(F.count_if(is_returned(F.col("status"))).cast("double"),
                      F.count(F.lit(1)).cast("double")).alias("return_rate"),
