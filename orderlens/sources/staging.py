@@ -46,16 +46,18 @@ def header_lines(manifest: DataFrame, lines: DataFrame) -> DataFrame:
     """Per listed path: ``header_line_no`` and ``header_text`` (null if none).
 
     Reads only the first ``HEADER_PROBE_LINES`` lines of each file, plus the
-    rest of the few files whose leading lines are all blank.
+    rest of the few files whose leading lines are all blank.  Zero-byte objects
+    have no lines, so none are looked for.
     """
-    paths = manifest.select("path")
+    paths = manifest.where(F.coalesce("size_bytes", F.lit(1)) > 0).select("path")
     probe = _first_nonempty(
         lines.where(F.col("line_no") <= HEADER_PROBE_LINES).join(paths, "path", "left_semi"))
     unresolved = paths.join(probe.select("path"), "path", "left_anti")
     rest = _first_nonempty(
         lines.where(F.col("line_no") > HEADER_PROBE_LINES).join(unresolved, "path", "left_semi"))
-    found = probe.unionByName(rest)
-    return manifest.select("path").join(found, "path", "left")
+    late = rest.select("path", F.struct("header_line_no", "header_text").alias("late"))
+    found = manifest.select("path").join(probe, "path", "left").join(late, "path", "left")
+    return found.select("path", *(F.coalesce(name, f"late.{name}").alias(name) for name in ("header_line_no", "header_text")))
 
 
 def header_scan(manifest: DataFrame, lines: DataFrame) -> DataFrame:
