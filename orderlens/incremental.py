@@ -28,7 +28,7 @@ def main() -> None:
         raise SystemExit("set ORDERLENS_LISTING, ORDERLENS_TABLES and ORDERLENS_OUTPUT")
     spark = build_session()
     stores = Stores(category=read_category_store(spark, tables), daily=read_daily_store(spark, tables))
-    holdback_stream.run_holdback_stream(spark, listing, read_landing_lines(spark, tables), stores, out)
+    holdback_stream.run_holdback_stream(spark, listing, lambda: read_landing_lines(spark, tables), stores, out)
     print(json.dumps({"output": out}))
 
 

@@ -19,6 +19,8 @@ partitions, so replaying it after a failure gives the same stores.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -44,10 +46,13 @@ PROCESSED_SCHEMA = T.StructType([
 
 
 class HoldBackStream:
-    """``foreachBatch`` processor keeping both KPI stores current."""
+    """``foreachBatch`` processor keeping both KPI stores current.
+
+    ``read_lines`` reads the staged lines anew for every batch.
+    """
 
-    def __init__(self, lines: DataFrame, out: str):
-        self.lines = lines
+    def __init__(self, read_lines: Callable[[], DataFrame], out: str):
+        self.read_lines = read_lines
         self.out = out
 
     def path(self, name: str) -> str:
@@ -70,7 +75,8 @@ class HoldBackStream:
 
     def process(self, files: DataFrame, epoch: int) -> None:
         spark = files.sparkSession
-        load = load_staging(files, self.lines, materialize=True)
+        lines = self.read_lines()
+        load = load_staging(files, lines, materialize=True)
         batch_id = files.agg(F.max("batch_id")).first()[0]
         batch = F.lit(batch_id).cast("bigint")
         write_epoch(load.checked.select(*FILES_SCHEMA.names), self.path("files"), epoch)
@@ -133,13 +139,13 @@ class HoldBackStream:
             epoch_path(self.path("events"), epoch))
 
 
-def run_holdback_stream(spark: SparkSession, listing_folder: str, lines: DataFrame,
+def run_holdback_stream(spark: SparkSession, listing_folder: str, read_lines: Callable[[], DataFrame],
                         stores: Stores, out: str, checkpoint: str | None = None):
     """Process every listed batch in order and stop; progress is kept in the
     checkpoint, so a later run continues after the last committed batch."""
-    processor = HoldBackStream(lines, out)
+    processor = HoldBackStream(read_lines, out)
     checkpoint = checkpoint or f"{out}/checkpoint"
-    if not seeded(spark, f"{out}/stores/category"):
+    if not seeded(spark, f"{out}/stores/daily"):  # the last table that init writes
         processor.init(spark, stores)
     query = (listing_stream(spark, listing_folder).writeStream
              .foreachBatch(processor.process)

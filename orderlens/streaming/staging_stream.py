@@ -19,6 +19,8 @@ counts aggregate the maintained fact; the others sum the per-epoch partials.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -133,10 +135,14 @@ def delta_fact(old: dict[str, DataFrame], new: dict[str, DataFrame]) -> DataFram
 
 
 class StagingStream:
-    """``foreachBatch`` processor of new staged objects."""
+    """``foreachBatch`` processor of new staged objects.
+
+    ``read_lines`` is called for every batch: a DataFrame's file list is fixed when it is
+    made, so one made at the start would miss the lines of later uploads.
+    """
 
-    def __init__(self, lines: DataFrame, out: str):
-        self.lines = lines
+    def __init__(self, read_lines: Callable[[], DataFrame], out: str):
+        self.read_lines = read_lines
         self.out = out
 
     def raw(self, dataset: str) -> str:
@@ -153,9 +159,10 @@ class StagingStream:
 
     def process(self, files: DataFrame, epoch: int) -> None:
         spark = files.sparkSession
-        load = load_staging(files, self.lines, materialize=True)
+        lines = self.read_lines()
+        load = load_staging(files, lines, materialize=True)
         write_epoch(validation_report(load), f"{self.out}/routing", epoch)
-        write_epoch(quarantine_rows(load.checked, self.lines), f"{self.out}/quarantine", epoch)
+        write_epoch(quarantine_rows(load.checked, lines), f"{self.out}/quarantine", epoch)
         rows = {PRODUCTS: load.products, ORDERS: load.orders, ORDER_ITEMS: load.items}
         for d in DATASETS:
             write_epoch(rows[d], self.raw(d), epoch)
@@ -171,18 +178,18 @@ class StagingStream:
         added = read_epochs(spark, f"{self.out}/fact", FACT_SCHEMA).where(F.col(EPOCH) == epoch)
         returned = kpis.is_returned(F.col("status"))
         category = added.groupBy("category", "order_date").agg(
-            F.sum("sale_price").alias("revenue"), F.count("sale_price").alias("priced"),
+            kpis.money_sum("sale_price").cast("double").alias("revenue"), F.count("sale_price").alias("priced"),
             F.count(F.lit(1)).alias("rows"), F.count_if(returned).alias("returned"))
         write_epoch(category, f"{self.out}/partial/category", epoch)
         write_epoch(kpis.hourly_revenue_from_fact(added), f"{self.out}/partial/hourly", epoch)
 
 
-def run_staging_stream(spark: SparkSession, listing_folder: str, lines: DataFrame, out: str,
+def run_staging_stream(spark: SparkSession, listing_folder: str, read_lines: Callable[[], DataFrame], out: str,
                        checkpoint: str | None = None, available_now: bool = True):
     """Start the stream; with ``available_now`` it processes what is listed and
     stops.  Progress is kept in ``checkpoint`` (default ``<out>/checkpoint``)."""
-    processor = StagingStream(lines, out)
-    if not seeded(spark, f"{out}/fact"):
+    processor = StagingStream(read_lines, out)
+    if not seeded(spark, f"{out}/quarantine"):  # the last table that init writes
         processor.init(spark)
     writer = (listing_stream(spark, listing_folder).writeStream
               .foreachBatch(processor.process)
@@ -214,7 +221,7 @@ def streamed_category_kpis(spark: SparkSession, out: str) -> DataFrame:
     """Category KPIs summed from the per-epoch partials."""
     parts = read_epochs(spark, f"{out}/partial/category", CATEGORY_PARTIAL_SCHEMA)
     total = parts.groupBy("category", "order_date").agg(
-        F.sum("revenue").alias("revenue"), F.sum("priced").alias("priced"),
+        kpis.money_sum("revenue").cast("double").alias("revenue"), F.sum("priced").alias("priced"),
         F.sum("rows").alias("rows"), F.sum("returned").alias("returned"))
     return total.select(
         "category", "order_date", F.col("revenue").alias("daily_revenue"),
@@ -230,7 +237,7 @@ def streamed_order_kpis(spark: SparkSession, out: str) -> DataFrame:
 def streamed_hourly_revenue(spark: SparkSession, out: str) -> DataFrame:
     """Hourly revenue summed from the per-epoch partials."""
     parts = read_epochs(spark, f"{out}/partial/hourly", HOURLY_PARTIAL_SCHEMA)
-    return parts.groupBy("hour_start").agg(F.sum("revenue").alias("revenue"))
+    return parts.groupBy("hour_start").agg(kpis.money_sum("revenue").cast("double").alias("revenue"))
 
 
 def streamed_orders_per_hour(spark: SparkSession, out: str) -> DataFrame:
