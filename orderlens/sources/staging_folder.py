@@ -2,8 +2,9 @@
 
 ``landing_files`` gets one row per object: its key relative to the bucket
 root (``staging/<dataset>/...``), size and modification time, tagged with the
-upload batch that sees it.  Spark's file listing skips names starting with
-``_`` or ``.``, so such objects are not listed.  ``landing_lines`` gets one row per text line with
+upload batch that sees it.  Spark's file readers skip names starting with
+``_`` or ``.``, so a CSV object with such a name stops the run instead of
+being lost.  ``landing_lines`` gets one row per text line with
 its 1-based number within the object; lines split at line feeds only, so a
 carriage return stays part of the line as the validators expect.  Spark's
 text reader drops a byte order mark at the start of a file; header lookup
@@ -47,12 +48,24 @@ def _decoded(uri: Column) -> Column:
     return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
 
 
+def refuse_hidden_objects(spark: SparkSession, root: str) -> None:
+    """Raise an error that names a CSV object which Spark's readers would skip."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(root)
+    objects = path.getFileSystem(spark._jsc.hadoopConfiguration()).listFiles(path, True)
+    while objects.hasNext():
+        key = objects.next().getPath().toString()
+        inside = re.sub(_SCHEME, "", key).removeprefix(re.sub(_SCHEME, "", root.rstrip("/")))
+        if key.endswith(".csv") and any(part.startswith(("_", ".")) for part in inside.split("/")):
+            raise ValueError(f"Spark cannot read {key}: rename objects and folders that start with '_' or '.'")
+
+
 def landing_files_from_folder(spark: SparkSession, root: str, batch_id: int) -> DataFrame:
     """Every object below ``root`` with size and modification time.
 
     Only metadata is read: the binary file source skips file contents when the
     content column is not selected.  Zero-byte objects are listed too.
     """
+    refuse_hidden_objects(spark, root)
     listed = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
               .select(_relative(F.col("path"), root).alias("path"),
                       F.col("length").alias("size_bytes"),
@@ -74,6 +87,7 @@ def landing_files_from_folder(spark: SparkSession, root: str, batch_id: int) ->
 
 def landing_lines_from_folder(spark: SparkSession, root: str) -> DataFrame:
     """Every text line below ``root`` with its file key and line number."""
+    refuse_hidden_objects(spark, root)
     raw = (spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(root)
            .select(_decoded(F.col("_metadata.file_path")).alias("file_path"),
                    F.col("_metadata.file_block_start").alias("block"),

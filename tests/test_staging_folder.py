@@ -110,3 +110,13 @@ def test_keys_are_relative_to_the_folder_above_the_root(spark):
         got = spark.createDataFrame([(path,)], "p string").select(
             _relative(F.col("p"), root).alias("k")).first().k
         assert got == "staging/" + path.split("/staging/", 1)[1]
+
+
+@pytest.mark.parametrize("key", ["orders/_x.csv", "_late/x.csv", "orders/.x.csv"])
+def test_objects_that_spark_skips_stop_the_run(spark, tmp_path, key):
+    path = tmp_path / "staging" / key
+    path.parent.mkdir(parents=True)
+    path.write_text("order_id\n1\n")
+    for read in (lambda root: landing_files_from_folder(spark, root, 1), lambda root: landing_lines_from_folder(spark, root)):
+        with pytest.raises(ValueError, match="cannot read .*x.csv"):
+            read(str(tmp_path / "staging"))
