@@ -19,7 +19,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,7 +28,7 @@ from orderlens.operators import kpis, serving
 from orderlens.operators.fact import fact_from_lines, order_lines
 from orderlens.operators.integrity import integrity_report
 from orderlens.operators.loading import quarantine_rows
-from orderlens.operators.validation import VALIDATED, target_key
+from orderlens.operators.validation import REJECTED, VALIDATED, target_key
 from orderlens.plans import audit
 from orderlens.plans.staged import StagedLoad, load_staging
 
@@ -52,6 +51,13 @@ def _write(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None
     writer.parquet(path)
 
 
+def rejected_zone(checked: DataFrame, lines: DataFrame) -> DataFrame:
+    """Every line of the rejected files as uploaded, header included, with the file's target key."""
+    target = target_key(F.col("status"), F.col("dataset"), F.col("file_name"))
+    rejected = checked.where(F.col("status") == REJECTED).select("path", target.alias("target"))
+    return lines.join(rejected, "path").select("path", "target", "line_no", "line")
+
+
 def validation_report(load: StagedLoad) -> DataFrame:
     """Per listed file: dataset, status, missing and extra names, target key."""
     target = target_key(F.col("status"), F.col("dataset"), F.col("file_name"))
@@ -65,9 +71,9 @@ def run_validation(spark: SparkSession, landing_files: DataFrame, landing_lines:
     Writes under ``out``: ``report`` (per file, with its target zone key),
     ``raw/dataset=<d>`` (the raw zone: typed rows of validated files, with
     source file and line), ``quarantine`` partitioned by reason
-    (``reason=rejected_file`` is the rejected zone, every data line of a
-    rejected file; ``reason=field_count`` holds lines of validated files with a
-    wrong field count), ``integrity`` (orphan counts),
+    (``reason=rejected_file`` holds the data lines of rejected files; ``reason=field_count`` holds lines of validated files with a
+    wrong field count), ``rejected``
+    (the rejected zone: every line of rejected files, header included), ``integrity`` (orphan counts),
     ``verdict`` (one JSON row) and ``events`` (JSON lines).  Staged objects
     themselves are never moved or deleted.  Returns the report read back from
     its table.
@@ -79,6 +85,7 @@ def run_validation(spark: SparkSession, landing_files: DataFrame, landing_lines:
         _write(rows, f"{out}/raw/dataset={name}")
     raw = {d: spark.read.parquet(f"{out}/raw/dataset={d}") for d in (PRODUCTS, ORDERS, ORDER_ITEMS)}
     _write(quarantine_rows(load.checked, landing_lines), f"{out}/quarantine", ("reason",))
+    _write(rejected_zone(load.checked, landing_lines), f"{out}/rejected")
     integrity = integrity_report(raw[ORDER_ITEMS], raw[ORDERS], raw[PRODUCTS])
     _write(integrity, f"{out}/integrity")
     verdict = load.checked.agg(
@@ -114,14 +121,16 @@ def unprocessed(df: DataFrame, ledger: DataFrame | None) -> DataFrame:
 
 def run_transformation(spark: SparkSession, products: DataFrame, orders: DataFrame,
                        items: DataFrame, stores: Stores, out: str,
-                       ledger: DataFrame | None = None, run_id: int = 0) -> Stores:
+                       ledger: DataFrame | None = None, run_id: int = 0,
+                       accepted: DataFrame | None = None) -> Stores:
     """Compute both KPI tables and upsert them; returns the stores after the run.
 
-    Rows of files the ``ledger`` lists are skipped.  When a dataset has no rows
+    Rows of files the ``ledger`` lists are skipped, and the new ledger keeps its entries.
+    ``accepted`` lists the input files (path) where some may have no rows.  When a dataset has no rows
     nothing is computed or written but a warning event naming the missing
     datasets, and the given stores are returned.  Otherwise writes
-    ``category_kpi_store``, ``daily_kpi_store``, ``ledger`` (processed files)
-    and ``events`` under ``out``.
+    ``category_kpi_store``, ``daily_kpi_store``, ``ledger`` (files processed so
+    far) and ``events`` under ``out``, besides the tables they are made from.
     """
     products, orders, items = (unprocessed(df, ledger) for df in (products, orders, items))
     batch = F.lit(run_id).cast("bigint")
@@ -137,20 +146,24 @@ def run_transformation(spark: SparkSession, products: DataFrame, orders: DataFra
         return stores
     else:
         # Both KPI tables start from the lines joined to their orders, the
-        # largest join of the job: compute it once and keep it on disk for the
-        # two aggregations (lost blocks are recomputed from the plan).
-        lines = order_lines(items, orders).persist(StorageLevel.DISK_ONLY)
-        category = serving.served_category_kpis(kpis.category_kpis_from_lines(lines, products))
-        daily = serving.served_order_kpis(kpis.order_kpis_from_fact(fact_from_lines(lines, products)))
-        _write(serving.upsert(stores.category, category, CATEGORY_STORE_KEY),
+        # largest join of the job.  It is written once to the shared output, as
+        # are the KPIs, which an upsert reads twice.
+        _write(order_lines(items, orders), f"{out}/order_lines")
+        lines = spark.read.parquet(f"{out}/order_lines")
+        _write(serving.served_category_kpis(kpis.category_kpis_from_lines(lines, products)), f"{out}/category_kpis")
+        _write(serving.served_order_kpis(kpis.order_kpis_from_fact(fact_from_lines(lines, products))), f"{out}/daily_kpis")
+        _write(serving.upsert(stores.category, spark.read.parquet(f"{out}/category_kpis"), CATEGORY_STORE_KEY),
                f"{out}/category_kpi_store")
-        _write(serving.upsert(stores.daily, daily, DAILY_STORE_KEY), f"{out}/daily_kpi_store")
-        lines.unpersist()
+        _write(serving.upsert(stores.daily, spark.read.parquet(f"{out}/daily_kpis"), DAILY_STORE_KEY), f"{out}/daily_kpi_store")
         files = (products.select("source_file").unionByName(orders.select("source_file"))
-                 .unionByName(items.select("source_file")).distinct()
-                 .select(F.col("source_file").alias("path"), batch.alias("processed_batch")))
-        _write(files, f"{out}/ledger")
-        archived = audit.events(spark.read.parquet(f"{out}/ledger"),
+                 .unionByName(items.select("source_file")).select(F.col("source_file").alias("path")))
+        if accepted is not None:
+            files = files.unionByName(accepted.select("path"))
+        _write(files.distinct().select("path", batch.alias("processed_batch")), f"{out}/processed")
+        processed = spark.read.parquet(f"{out}/processed")
+        earlier = processed.limit(0) if ledger is None else ledger.select("path", "processed_batch")
+        _write(earlier.unionByName(processed), f"{out}/ledger")
+        archived = audit.events(processed,
                                 stage=F.lit(audit.TRANSFORMATION), batch_id=batch,
                                 level=F.lit("info"), message=F.lit("file archived"),
                                 source=F.col("path"),
@@ -163,8 +176,9 @@ def run_transformation(spark: SparkSession, products: DataFrame, orders: DataFra
 def run_end_to_end(spark: SparkSession, landing_files: DataFrame, landing_lines: DataFrame,
                    stores: Stores, out: str, run_id: int = 0) -> Stores:
     """Validate the staging area, then transform the rows of accepted files."""
-    run_validation(spark, landing_files, landing_lines, f"{out}/validation", run_id)
+    report = run_validation(spark, landing_files, landing_lines, f"{out}/validation", run_id)
     raw = f"{out}/validation/raw"
     staged = {d: spark.read.parquet(f"{raw}/dataset={d}") for d in (PRODUCTS, ORDERS, ORDER_ITEMS)}
     return run_transformation(spark, staged[PRODUCTS], staged[ORDERS], staged[ORDER_ITEMS],
-                              stores, f"{out}/transformation", run_id=run_id)
+                              stores, f"{out}/transformation", run_id=run_id,
+                              accepted=report.where(F.col("status") == VALIDATED))

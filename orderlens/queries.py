@@ -12,10 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.contracts import CATEGORY_STORE_KEY, DAILY_STORE_KEY
-from orderlens.operators import approx, integrity, kpis, loading, serving, validation
+from orderlens.operators import approx, behaviour, integrity, kpis, loading, serving, validation
 from orderlens.operators.fact import items_with_orders as _pairs
 from orderlens.operators.fact import sales_fact as _fact
-from orderlens.plans import batches, staged
+from orderlens.plans import batches, jobs, staged
 from orderlens.plans.jobs import Stores, run_end_to_end, run_transformation, run_validation
 from orderlens.session import fresh_run_folder
 from orderlens.sources import staging
@@ -287,9 +287,22 @@ def quarantine_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def promote_and_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """Per listed file: zone, loaded rows and quarantined lines."""
-    _, lines, checked = _checked(spark, root, materialize=True)
-    return loading.line_outcomes(checked, lines)
+    """Write the loaded rows per dataset and the quarantined lines; per listed file: zone, loaded rows and quarantined lines."""
+    files, lines = _staging(spark, root)
+    load = staged.load_staging(files, lines, materialize=True)
+    out = fresh_run_folder(spark, "promote_and_quarantine")
+    for name, rows in (("products", load.products), ("orders", load.orders), ("order_items", load.items)):
+        rows.write.parquet(f"{out}/raw/{name}")
+    loading.quarantine_rows(load.checked, lines).write.parquet(f"{out}/quarantine")
+    return loading.line_outcomes(load.checked, lines)
+
+
+def rejected_zone(spark: SparkSession, root: str) -> DataFrame:
+    """Write the rejected zone: every line of rejected files, header included, to be repaired and uploaded again."""
+    _, lines, checked = _checked(spark, root)
+    path = f"{fresh_run_folder(spark, 'rejected_zone')}/rejected"
+    jobs.rejected_zone(checked, lines).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def unparsed_fields(spark: SparkSession, root: str) -> DataFrame:
@@ -331,6 +344,33 @@ def staged_integrity_report(spark: SparkSession, root: str) -> DataFrame:
     return staged.staged_integrity_report(_load(spark, root))
 
 
+# --- late rows, prices, baskets and cohorts ---------------------------------
+
+def late_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Orders and lines whose file is of a later month than their creation."""
+    t = read_retail(spark, root)
+    return behaviour.late_rows({"orders": t.orders, "order_items": t.items})
+
+
+def price_vs_retail(spark: SparkSession, root: str) -> DataFrame:
+    """Sale against retail price per product and day; lines sold above retail go to a table."""
+    t = read_retail(spark, root)
+    priced = behaviour.priced_lines(t.items, t.orders, t.products)
+    above = priced.where("sale_price > retail_price")
+    above.write.parquet(f"{fresh_run_folder(spark, 'price_vs_retail')}/above_retail")
+    return behaviour.price_vs_retail(priced)
+
+
+def bought_together(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of products held by the same order, with the orders of each."""
+    return behaviour.bought_together(sales_fact(spark, root))
+
+
+def customer_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    """Returning customers and their spending by month of first order."""
+    return behaviour.customer_cohorts(sales_fact(spark, root))
+
+
 # --- batch-by-batch processing ---------------------------------------------
 
 def _batches(spark: SparkSession, root: str):
@@ -393,9 +433,10 @@ def transform_kpis(spark: SparkSession, root: str) -> DataFrame:
 
 def upsert_order_kpis(spark: SparkSession, root: str) -> DataFrame:
     """The daily store after merging the order-basis daily KPIs into it."""
-    merged = serving.upsert(read_daily_store(spark, root), served_order_kpis(spark, root),
-                            DAILY_STORE_KEY)
-    path = f"{fresh_run_folder(spark, 'upsert_order_kpis')}/daily_kpi_store"
+    out = fresh_run_folder(spark, "upsert_order_kpis")
+    served_order_kpis(spark, root).write.parquet(f"{out}/daily_kpis")
+    merged = serving.upsert(read_daily_store(spark, root), spark.read.parquet(f"{out}/daily_kpis"), DAILY_STORE_KEY)
+    path = f"{out}/daily_kpi_store"
     merged.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
