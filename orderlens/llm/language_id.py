@@ -120,7 +120,8 @@ class LanguageModel:
                         names.append(UNKNOWN)
                         scores.append(0.0)
                         continue
-                    bits = sum(table[gram].sum(axis=0, dtype=np.float64) for gram in grams(text))
+                    # Summing rows of one language each is several times faster than summing short columns.
+                    bits = sum(np.take(table, gram, axis=0).T.copy().sum(axis=1, dtype=np.float64) for gram in grams(text))
                     best = int(bits.argmin())
                     names.append(languages[best])
                     scores.append(float(1 / np.exp2(np.maximum(bits[best] - bits, -1000)).sum()))
