@@ -57,9 +57,10 @@ def count_contexts(docs: DataFrame) -> DataFrame:
         totals: dict[str, np.ndarray] = {}
         for batch in batches:
             for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text")):
-                total = totals.setdefault(lang, np.zeros(SYMBOLS ** (ORDER + 1), np.int64))
+                if lang not in totals:
+                    totals[lang] = np.zeros(SYMBOLS ** (ORDER + 1), np.int64)
                 for gram in grams(text.as_py()):
-                    np.add.at(total, gram, 1)
+                    np.add.at(totals[lang], gram, 1)
         for lang, total in totals.items():
             seen = np.flatnonzero(total)
             yield pa.RecordBatch.from_arrays([pa.array([lang] * len(seen), pa.string()), pa.array(seen.astype(np.int32)),
