@@ -145,12 +145,19 @@ def decode(ids: Column, path: str) -> Column:
     def spell(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokens = token_bytes(path)
         for batch in batches:
-            yield pa.array([b"".join(tokens.take(pa.array(np.frombuffer(ids.as_py(), np.uint32))).to_pylist()) if ids.is_valid else None
-                            for ids in batch], pa.binary())
+            yield pa.array([spelled(tokens, ids.as_py()) if ids.is_valid else None for ids in batch], pa.binary())
 
     return spell(ids)
 
 
+def spelled(tokens: pa.Array, ids: bytes) -> bytes:
+    """The bytes of the tokens in a row, which Arrow lays out without gaps."""
+    taken = tokens.take(pa.array(np.frombuffer(ids, np.uint32)))
+    if taken.null_count:
+        raise ValueError("an id has no token")
+    return raw_bytes(taken)[0].tobytes()
+
+
 @lru_cache(maxsize=2)
 def token_bytes(path: str) -> pa.Array:
     """The bytes of every id, in order of the ids."""
