@@ -7,7 +7,7 @@ that close agree in one of ``RADIUS + 1`` blocks.  The exact weighted similarity
 of the shingles (each weighs its number of occurrences) then decides.
 
 A window can reach the similarity s only if a share 2s / (1 + s) of its
-shingles occurs in some item, so other windows are not fingerprinted.
+shingles occurs in some item of its length, so other windows are not fingerprinted.
 """
 
 from __future__ import annotations
@@ -24,28 +24,60 @@ from orderlens.llm.words import small_batches, split_words, windows
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-RADIUS = 15
+#: Fingerprints of texts at this similarity differ in about 10 of 64 bits, with a standard deviation of 3.
+RADIUS = 19
 ITEMS_AT_ONCE = 20_000
 LEAKS = "array<struct<item_id long, start_word int, n_words int, similarity double>>"
-BLOCK_BITS = 64 // (RADIUS + 1)
+#: The first bit of each of the RADIUS + 1 blocks, and the widest block.
+BLOCK_EDGES = np.arange(RADIUS + 2) * 64 // (RADIUS + 1)
+BLOCK_BITS = int(np.diff(BLOCK_EDGES).max())
+WINDOWS_AT_ONCE = 128
 
 
-def simhash(bits: np.ndarray) -> np.ndarray:
-    """Fingerprints from (sum of set bits per position, number of shingles)."""
-    return np.packbits(bits, axis=1).view(">u8").ravel().astype(np.uint64)
+def simhash(shingles: np.ndarray) -> np.ndarray:
+    """Fingerprint of each row of shingle hashes: every bit that over half of them set."""
+    bits = np.unpackbits(shingles.astype(">u8").view(np.uint8).reshape(*shingles.shape, 8), axis=2)
+    return np.packbits(2 * bits.sum(axis=1, dtype=np.int64) > shingles.shape[1], axis=1).view(">u8").ravel().astype(np.uint64)
 
 
-def blocks(fingerprint: int) -> list[tuple[int, int]]:
-    return [(i, fingerprint >> i * BLOCK_BITS & (1 << BLOCK_BITS) - 1) for i in range(RADIUS + 1)]
+def block_keys(prints: np.ndarray) -> np.ndarray:
+    """The number and value of every block of each fingerprint, as one small integer."""
+    masks = (1 << np.diff(BLOCK_EDGES)) - 1
+    values = prints[:, None] >> BLOCK_EDGES[:-1].astype(np.uint64) & masks.astype(np.uint64)
+    return values.astype(np.int64) + (np.arange(RADIUS + 1) << BLOCK_BITS)
+
+
+def occur(shingles: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Which shingles are among the known ones, a sorted array that isn't empty."""
+    return known[np.minimum(np.searchsorted(known, shingles), len(known) - 1)] == shingles
+
+
+class BlockIndex:
+    """Fingerprints by the value of each block."""
+
+    def __init__(self, prints: np.ndarray):
+        self.prints = prints
+        keys = block_keys(prints).ravel()
+        self.members = np.argsort(keys, kind="stable") // (RADIUS + 1)
+        self.edges = np.searchsorted(np.sort(keys), np.arange((RADIUS + 1 << BLOCK_BITS) + 1))
+
+    def close(self, prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(row, member) for every pair within RADIUS bits."""
+        keys = block_keys(prints).ravel()
+        counts = self.edges[keys + 1] - self.edges[keys]
+        skipped = self.edges[keys] - np.cumsum(counts) + counts
+        member = self.members[np.repeat(skipped, counts) + np.arange(counts.sum())]
+        row = np.repeat(np.arange(len(keys)) // (RADIUS + 1), counts)
+        near = np.bitwise_count(self.prints[member] ^ prints[row]) <= RADIUS
+        return np.divmod(np.unique(row[near] * len(self.prints) + member[near]), len(self.prints))
 
 
 class ItemIndex:
     """Shingles and fingerprints of a bounded number of benchmark items, by length."""
 
     def __init__(self, items: list[tuple[int, str]]):
-        self.items: list[tuple[int, int, Counter]] = []
-        self.near: dict[int, dict[tuple[int, int], list[int]]] = defaultdict(lambda: defaultdict(list))
-        self.prints: list[int] = []
+        self.items: dict[int, list[tuple[int, Counter]]] = defaultdict(list)
+        prints: dict[int, list[np.ndarray]] = defaultdict(list)
         seen: dict[int, set[int]] = defaultdict(set)
         for item_id, text in items:
             hashes = split_words(pa.array([text]), lower=True).hashes()
@@ -53,27 +85,19 @@ class ItemIndex:
                 continue
             size = min(SHINGLE_WORDS, len(hashes))
             shingles = windows(hashes, size)
-            seen[size].update(shingles.tolist())
-            ones = np.unpackbits(shingles.astype(">u8").view(np.uint8).reshape(-1, 8), axis=1).sum(axis=0, dtype=int)
-            print_ = int(simhash((2 * ones > len(shingles))[None])[0])
-            for block in blocks(print_):
-                self.near[len(hashes)][block].append(len(self.items))
-            self.items.append((item_id, len(hashes), Counter(shingles.tolist())))
-            self.prints.append(print_)
-        self.near = {length: dict(index) for length, index in self.near.items()}
-        self.shingles = {size: np.array(sorted(found), np.uint64) for size, found in seen.items()}
-
-    def members(self, shingles: np.ndarray, size: int) -> np.ndarray:
-        """Which shingles occur in an item of this shingle size."""
-        known = self.shingles.get(size)
-        if known is None or not len(shingles):
-            return np.zeros(len(shingles), bool)
-        return known[np.minimum(np.searchsorted(known, shingles), len(known) - 1)] == shingles
+            seen[len(hashes)].update(shingles.tolist())
+            prints[len(hashes)].append(simhash(shingles[None]))
+            self.items[len(hashes)].append((item_id, Counter(shingles.tolist())))
+        self.near = {length: BlockIndex(np.concatenate(own)) for length, own in prints.items()}
+        self.own = {length: np.array(sorted(found), np.uint64) for length, found in seen.items()}
+        sizes = {min(SHINGLE_WORDS, length) for length in seen}
+        self.shingles = {size: np.unique(np.concatenate([own for length, own in self.own.items() if min(SHINGLE_WORDS, length) == size]))
+                         for size in sizes}
 
     def leaks(self, hashes: np.ndarray) -> list[dict]:
         """The best window of each item that the document holds."""
-        best: dict[int, tuple[float, int]] = {}
-        shingles, hits, sums = {}, {}, {}
+        best: dict[tuple[int, int], tuple[float, int]] = {}
+        shingles, hits = {}, {}
         for length, index in self.near.items():
             size = min(SHINGLE_WORDS, length)
             width = length - size + 1
@@ -81,23 +105,25 @@ class ItemIndex:
                 continue
             if size not in hits:
                 shingles[size] = windows(hashes, size)
-                hits[size] = np.concatenate([[0], np.cumsum(self.members(shingles[size], size))])
-            shared = hits[size][width:] - hits[size][:-width]
-            starts = np.flatnonzero(shared >= width * 2 * SIMILARITY / (1 + SIMILARITY) - 1e-9)
-            for start in starts.tolist():
-                own = shingles[size][start:start + width]
-                ones = np.unpackbits(own.astype(">u8").view(np.uint8).reshape(-1, 8), axis=1).sum(axis=0, dtype=int)
-                print_ = int(simhash((2 * ones > width)[None])[0])
-                found = {i for block in blocks(print_) for i in index.get(block, ())}
-                close = [i for i in found if (self.prints[i] ^ print_).bit_count() <= RADIUS]
-                counts = Counter(own.tolist()) if close else None
-                for i in close:
-                    common = (counts & self.items[i][2]).total()
+                hits[size] = np.flatnonzero(occur(shingles[size], self.shingles[size]))
+            least = width * 2 * SIMILARITY / (1 + SIMILARITY) - 1e-9
+            places = hits[size][occur(shingles[size][hits[size]], self.own[length])]
+            if len(places) < least:
+                continue
+            before = np.searchsorted(places, np.arange(len(shingles[size]) + 1))
+            starts = np.flatnonzero(before[width:] - before[:-width] >= least)
+            for chunk in np.split(starts, range(WINDOWS_AT_ONCE, len(starts), WINDOWS_AT_ONCE)):
+                own = shingles[size][chunk[:, None] + np.arange(width)]
+                rows, members = index.close(simhash(own))
+                counts = {row: Counter(own[row].tolist()) for row in np.unique(rows).tolist()}
+                for row, member in zip(rows.tolist(), members.tolist()):
+                    common = (counts[row] & self.items[length][member][1]).total()
                     similarity = common / (2 * width - common)
-                    if similarity >= SIMILARITY and similarity > best.get(i, (0.0, 0))[0]:
-                        best[i] = (similarity, start)
-        return [{"item_id": self.items[i][0], "start_word": start, "n_words": self.items[i][1], "similarity": similarity}
-                for i, (similarity, start) in sorted(best.items())]
+                    if similarity >= SIMILARITY and similarity > best.get((length, member), (0.0, 0))[0]:
+                        best[length, member] = (similarity, int(chunk[row]))
+        found = [{"item_id": self.items[length][member][0], "start_word": start, "n_words": length, "similarity": similarity}
+                 for (length, member), (similarity, start) in best.items()]
+        return sorted(found, key=lambda leak: (leak["item_id"], leak["start_word"]))
 
 
 def item_indexes(items: DataFrame) -> Iterator[ItemIndex]:
@@ -122,7 +148,7 @@ def leaks_in(text: Column, index: ItemIndex) -> Column:
                 hashes = words.hashes()
                 hit = np.zeros(len(hashes) + 1, bool)
                 for size in index.shingles:
-                    member = index.members(windows(hashes, size), size)
+                    member = occur(windows(hashes, size), index.shingles[size])
                     hit[:len(member)] |= member
                 counts = np.concatenate([[0], np.cumsum(hit)])[words.splits]
                 for start, end, any_hit in zip(words.splits[:-1], words.splits[1:], np.diff(counts)):
