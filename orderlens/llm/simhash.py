@@ -142,9 +142,11 @@ def fingerprint_components(prints: DataFrame, max_bits: int = MAX_BITS) -> DataF
     links = (groups.select("doc_id", "fingerprint").mapInArrow(send, ANCHOR_SCHEMA)
              .repartition("anchor").sortWithinPartitions("anchor").mapInArrow(compare, LINK_SCHEMA).distinct())
     roots = link_components(links)
-    heads = (groups.withColumnRenamed("doc_id", "head").join(roots, F.col("head") == roots.node, "left")
-             .select("fingerprint", F.coalesce("root", "head").alias("component_id")))
-    return prints.join(heads, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    # Spark can split a large group of copies in a join of two tables, but not in one that follows a grouping.
+    folder = fresh_run_folder(prints.sparkSession, "heads")
+    (groups.withColumnRenamed("doc_id", "head").join(roots, F.col("head") == roots.node, "left")
+     .select("fingerprint", F.coalesce("root", "head").alias("component_id")).write.parquet(folder))
+    return prints.join(prints.sparkSession.read.parquet(folder), "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
