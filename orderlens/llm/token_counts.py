@@ -8,6 +8,9 @@ A prefix ends its last word, so the last token is looked up in its word-end form
 Counts are stored per character.  White space has no tokens, so a prefix is named by
 its number of other characters in the normalised text.  Truncation to a budget
 and the cost of any cut are then array look-ups, without encoding again.
+
+The tokenizer's added tokens, such as an end-of-text mark, are found in the text as it
+was written.  Each is one token and ends the word before it.
 """
 
 from __future__ import annotations
@@ -29,6 +32,8 @@ WORD_END = "</w>"
 #: How the tokenizer cuts a word (a run without white space).
 PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{L}\p{N}]+")
 OTHER_BLANK = regex.compile(r"[\x85\xa0  -     　]")
+#: Stands on both sides of an added token; normalised text never holds it.
+BORDER = "\x85"
 COUNT_SCHEMA = "doc_id long, n_bytes long, prefix_tokens array<int>"
 #: Words and prefixes kept per task process, and the longest prefix worth keeping.
 REMEMBERED = 400_000
@@ -59,7 +64,13 @@ class PrefixCounter:
 
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as file:
-            model = json.load(file)["model"]
+            settings = json.load(file)
+        model = settings["model"]
+        added = settings.get("added_tokens") or []
+        if any(t["normalized"] or t["single_word"] or t["lstrip"] or t["rstrip"] or t["content"].split() != [t["content"]] for t in added):
+            raise ValueError(f"{path}: added tokens must be plain strings without white space")
+        longest_first = sorted((t["content"] for t in added), key=len, reverse=True)
+        self.added = regex.compile(f"({'|'.join(map(regex.escape, longest_first))})") if added else None
         self.pairs = [tuple(pair) for pair in model["merges"]]
         self.ranks = {pair: rank for rank, pair in enumerate(self.pairs)}
         self.made = {a + b: rank for rank, (a, b) in reversed(list(enumerate(self.pairs)))}
@@ -76,6 +87,12 @@ class PrefixCounter:
         self.prefixes: dict[str, tuple[str | None, int, int]] = {}
         self.words: dict[bytes, np.ndarray] = {}
 
+    def prepared(self, text: str) -> str:
+        """The normalised text, with borders around its added tokens."""
+        if self.added is None or not self.added.search(text):
+            return normalised(text)
+        return BORDER.join(part if i % 2 else normalised(part) for i, part in enumerate(self.added.split(text)))
+
     def stages(self, token: str, side: int) -> list[tuple[str, float]]:
         """Tokens at the left (0) or right (1) edge of a token while it is built, each with
         the rank of the merge that ends it; the smallest first."""
@@ -146,17 +163,29 @@ class PrefixCounter:
             states.append(state)
         return [state[2] for state, after in zip(states[1:], [*data[1:], 0]) if after & 0xC0 != 0x80]
 
+    def plain_counts(self, word: str) -> list[int]:
+        """Token count of each prefix of a word without added tokens, by character."""
+        counts, done = [], 0
+        for piece in PIECE.findall(word):
+            # The start of a contraction is an apostrophe and a letter, a token each.
+            own = [*range(1, len(piece)), 1] if piece[0] == "'" and piece[1:].isalpha() else self.piece_counts(piece)
+            counts += [done + n for n in own]
+            done = counts[-1]
+        return counts
+
     def word_counts(self, word: bytes) -> np.ndarray:
-        """Token count of each prefix of a word without white space, by character."""
+        """Token count of each prefix of a word without white space, by character; borders don't count."""
         known = self.words.get(word)
         if known is None:
+            *closed, rest = word.decode().split(BORDER)
             counts, done = [], 0
-            for piece in PIECE.findall(word.decode()):
-                # The start of a contraction is an apostrophe and a letter, a token each.
-                own = [*range(1, len(piece)), 1] if piece[0] == "'" and piece[1:].isalpha() else self.piece_counts(piece)
+            for before, added in zip(closed[::2], closed[1::2]):
+                # Up to its last character, an added token is text like any other.
+                own = self.plain_counts(before + normalised(added[:-1]))
                 counts += [done + n for n in own]
-                done = counts[-1]
-            known = np.array(counts, np.int32)
+                done += 1 + (own[len(before) - 1] if before else 0)
+                counts.append(done)
+            known = np.array(counts + [done + n for n in self.plain_counts(rest)], np.int32)
             if len(self.words) >= REMEMBERED:
                 self.words.clear()
             self.words[word] = known
@@ -172,17 +201,17 @@ def count_prefixes(docs: DataFrame, path: str) -> DataFrame:
     """(doc_id, n_bytes, prefix_tokens) for every row of (doc_id, text).
 
     ``prefix_tokens[i]`` is the number of tokens up to and including the (i + 1)th character
-    that isn't white space; special tokens are never added.  Null and empty texts give an
+    that isn't white space; no start or end token is put around the text.  Null and empty texts give an
     empty array.  ``path`` names a tokenizer file that every task can read.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words_of = counter(path).word_counts
+        tokens = counter(path)
         for batch in batches:
             for rows in small_batches(iter([batch]), "text"):
                 texts = rows.column("text")
-                words = split_words(pa.array([normalised(t.as_py() or "") for t in texts], pa.string()))
-                counts = [words_of(word) for word in words.distinct.to_pylist()]
+                words = split_words(pa.array([tokens.prepared(t.as_py() or "") for t in texts], pa.string()))
+                counts = [tokens.word_counts(word) for word in words.distinct.to_pylist()]
                 sizes = np.fromiter(map(len, counts), np.int64, len(counts))
                 totals = np.fromiter((c[-1] for c in counts), np.int64, len(counts))[words.codes]
                 before = np.append(0, np.cumsum(totals))

@@ -74,7 +74,6 @@ def test_byte_bpe_ids_and_round_trip(spark, corpus):
 def test_token_counts(spark, corpus):
     folder, texts = corpus
     library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
-    library.encode_special_tokens = True
     counts = {i: len(library.encode(t, add_special_tokens=False).ids) for i, t in texts.items()}
     found = rows_by_id(queries.document_token_counts(spark, folder))
     assert picked(found, "n_bytes", "n_tokens", "over_limit") == {i: (len(t.encode()), counts[i], counts[i] > 2048) for i, t in texts.items()}

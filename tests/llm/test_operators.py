@@ -8,6 +8,7 @@ from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from orderlens.llm import byte_bpe, chat_format, decontaminate, language_id, quality, queries, repeated_passages, secret_scan, simhash, token_counts, url_filter
 from orderlens.llm.automata import Automaton
@@ -184,6 +185,16 @@ def test_truncation_by_prefix_counts(spark, tmp_path):
     assert rows == {1: (4, 10), 2: (0, 0)}
 
 
+def test_prefix_counts_around_added_tokens(spark):
+    """Every prefix has as many tokens as the tokenizer gives it, also within and after an added token."""
+    path = queries.tokenizer_file(queries.WORD_FILE)
+    library = Tokenizer.from_file(path)
+    text = "it's!!<|endoftext|>'s<|startoftext|><|endoftext|> Next<|endoftex"
+    expected = [len(library.encode(text[:i + 1], add_special_tokens=False).ids) for i, c in enumerate(text) if c != " "]
+    counted = token_counts.count_prefixes(spark.createDataFrame([(1, text)], "doc_id long, text string"), path)
+    assert counted.first().prefix_tokens == expected
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, lang string")
     items = spark.createDataFrame([], "item_id long, text string")
