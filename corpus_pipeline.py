@@ -22,12 +22,8 @@ def keep_identified(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of each near-duplicate group.
-
-    Rows without a doc_id belong to no group and stay.
-    """
-    copies = simhash.near_duplicates(spark, docs).where("doc_id != component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of each near-duplicate group, the one with the smallest doc_id."""
+    return simhash.one_of_each(spark, docs)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

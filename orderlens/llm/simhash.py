@@ -158,3 +158,23 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, shingle_words: int = S
     (docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), fingerprint(F.col("text"), shingle_words).alias("fingerprint"))
      .write.parquet(folder))
     return fingerprint_components(spark.read.parquet(folder), max_bits)
+
+
+def one_of_each(spark: SparkSession, docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
+    """Exactly one row of every near-duplicate component, with the columns of ``docs``.
+
+    The row with the smallest doc_id stays; one without a doc_id only if the whole component has none.
+    Rows are told apart by a number of their own, so doc_id may repeat or be null.  The numbered
+    rows are written once, because numbers given anew could differ.
+    """
+    folder = fresh_run_folder(spark, "numbered")
+    (docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row"), fingerprint(F.col("text"), shingle_words).alias("fingerprint"))
+     .write.parquet(folder))
+    rows = spark.read.parquet(folder)
+    rank = F.struct(F.col("doc.doc_id").isNull().alias("unnamed"), F.col("doc.doc_id").alias("doc_id"), "row")
+    firsts = rows.groupBy("fingerprint").agg(F.min(rank).alias("first"))
+    # Copies share a fingerprint, so one row stands for all of them while components are sought.
+    components = fingerprint_components(firsts.select(F.col("first.row").alias("doc_id"), "fingerprint"), max_bits)
+    kept = (components.select("fingerprint", "component_id").join(firsts, "fingerprint")
+            .groupBy("component_id").agg(F.min("first").alias("first")).select("first.row"))
+    return rows.join(kept, "row", "left_semi").select("doc.*")

@@ -29,3 +29,13 @@ def test_each_decision_takes_effect(spark, tmp_path):
     assert docs.where("doc_id = 8").first().text.endswith("password=[secret]")
     encoded = corpus_pipeline.run(spark, str(tmp_path))
     assert {r.doc_id for r in encoded.collect()} == {1, 2, 8, 9}
+
+
+def test_one_row_stays_of_each_group_of_copies(spark):
+    """Also if a batch was loaded twice, rows have no doc_id, or one doc_id holds two texts."""
+    rng = random.Random(4)
+    a, b, c, d = (" ".join(f"w{rng.randrange(3_000)}" for _ in range(80)) for _ in range(4))
+    rows = [(1, a), (1, a), (None, a), (None, b), (None, b), (2, c), (3, c), (3, d), (5, None), (None, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = corpus_pipeline.keep_one_of_each(spark, docs, "").collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(1, a), (None, b), (2, c), (3, d), (5, None)], key=str)
