@@ -16,8 +16,11 @@ from orderlens.sources.tables import read_table
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the documents whose text is in one of the corpus's languages."""
-    found = language_id.fit(docs).predict(F.col("text"))
+    """Keep the documents with text in any language: those that hold a letter."""
+    model = language_id.fit(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = model.predict(F.col("text"))
     return docs.select(F.struct("*").alias("row"), found.alias("found")).where(F.col("found.lang") != language_id.UNKNOWN).select("row.*")
 
 

@@ -39,3 +39,8 @@ def test_one_row_stays_of_each_group_of_copies(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
     kept = corpus_pipeline.keep_one_of_each(spark, docs, "").collect()
     assert sorted(map(tuple, kept), key=str) == sorted([(1, a), (None, b), (2, c), (3, d), (5, None)], key=str)
+
+
+def test_texts_stay_without_any_labelled_language(spark):
+    docs = spark.createDataFrame([(1, "some text", None), (2, "12 ...", None), (3, "日本", None), (4, None, None)], "doc_id long, text string, lang string")
+    assert {r.doc_id for r in corpus_pipeline.keep_identified(spark, docs, "").collect()} == {1, 3}
