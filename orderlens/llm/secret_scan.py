@@ -1,28 +1,35 @@
 """Secrets in texts: fixed patterns plus formats learned from labelled credentials.
 
 Three patterns find assignments to secret-looking names, access keys and long
-hexadecimal strings.  Their matches in a bounded sample of documents are the labelled
-credentials, and the other long tokens with digits are the ordinary ones.  One
-automaton is inferred from each.  A token anywhere in the corpus that the
-credential automaton codes in clearly fewer bits is a secret of kind ``format``.
+hexadecimal strings.  Their matches are the labelled credentials; all other tokens
+that are as long as a labelled value can be are candidates.  One automaton is inferred
+from the credentials and one from ordinary candidates.  A candidate anywhere in the
+corpus that the credential automaton codes in clearly fewer bits is a secret of kind
+``format``.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from heapq import nsmallest
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.llm.automata import Automaton
+from orderlens.session import fresh_run_folder
 
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII | re.IGNORECASE)
 ASSIGN_NAMES = ("password", "passwd", "secret", "token", "apikey", "api_key")
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
-TOKEN = re.compile(r"[A-Za-z0-9+/_.=-]{16,}")
+#: The alphabet and least length of an assigned value.
+TOKEN = re.compile(r"[A-Za-z0-9+/_.=-]{6,}")
+#: Words of one case and plain numbers are ordinary, even if some credential looks like them.
+PLAIN = re.compile(r"([A-Z]?[a-z]+|[A-Z]+)[.=-]*|[0-9.-]+")
 DIGIT = re.compile(r"[0-9]")
 KINDS = ("assign", "access", "hex", "format")
 SPANS = "array<struct<kind string, start int, end int, value_start int>>"
@@ -31,7 +38,11 @@ SPAN_TYPE = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("
 SAMPLE_DOCUMENTS = 20_000
 EXAMPLES = 3_000
 EXAMPLE_CHARS = 128
+EXAMPLE_SCHEMA = "label string, place long, token string"
 MARGIN_BITS = 16.0
+#: What a credential may cost more as one of several labelled formats than as a frequent bare one.
+SHARE_BITS = 4.0
+REMEMBERED = 400_000
 MASK = "[secret]"
 
 
@@ -46,9 +57,8 @@ def base_spans(text: str) -> list[tuple[int, int, int, int]]:
     return spans + [(m.start(), 2, m.end(), m.start()) for m in HEX.finditer(text)]
 
 
-def other_tokens(text: str, spans: list[tuple[int, int, int, int]]) -> list[re.Match]:
-    """Long tokens with a digit that touch no span."""
-    found = [m for m in TOKEN.finditer(text) if DIGIT.search(m[0])]
+def outside(found: list[re.Match], spans: list[tuple[int, int, int, int]]) -> list[re.Match]:
+    """The matches, given in order, that touch no span."""
     if not found or not spans:
         return found
     covered = sorted(spans)
@@ -65,45 +75,79 @@ def other_tokens(text: str, spans: list[tuple[int, int, int, int]]) -> list[re.M
 class FormatModel:
     """Automata of credentials and of ordinary tokens."""
 
-    def __init__(self, credentials: list[str], ordinary: list[str]):
+    def __init__(self, credentials: list[str], candidates: list[str]):
+        """Candidates that look like the credentials are bare ones and don't count as ordinary."""
         self.credentials = Automaton(credentials) if credentials else None
-        self.ordinary = Automaton(ordinary)
+        self.ordinary = Automaton(candidates)
+        if credentials:
+            self.ordinary = Automaton([t for t in candidates if PLAIN.fullmatch(t) or self.saved_bits(t) < -SHARE_BITS])
+        self.known: dict[str, bool] = {}
+
+    def saved_bits(self, token: str) -> float:
+        """How many bits fewer the credential automaton needs."""
+        return self.ordinary.bits(token) - self.credentials.bits(token)
 
     def is_secret(self, token: str) -> bool:
-        return self.credentials is not None and self.ordinary.bits(token) - self.credentials.bits(token) >= MARGIN_BITS
+        if self.credentials is None:
+            return False
+        verdict = self.known.get(token)
+        if verdict is None:
+            verdict = self.saved_bits(token) >= MARGIN_BITS
+            if len(token) <= EXAMPLE_CHARS:
+                if len(self.known) >= REMEMBERED:
+                    self.known.clear()
+                self.known[token] = verdict
+        return verdict
+
+
+def place(token: str) -> int:
+    """Where a token stands in the order that samples are drawn by."""
+    return xxhash.xxh64_intdigest(token) >> 1
+
+
+def first_examples(tokens: Iterable[str]) -> set[str]:
+    return set(nsmallest(EXAMPLES, (t for t in tokens if len(t) <= EXAMPLE_CHARS), key=place))
 
 
 def fit(docs: DataFrame) -> FormatModel:
-    """Infer both automata from about SAMPLE_DOCUMENTS documents, chosen by a hash of doc_id.
+    """Infer both automata.
 
-    At most EXAMPLES distinct tokens of each label, of EXAMPLE_CHARS at most, are used.
+    Credentials are sought in all documents, ordinary tokens in about SAMPLE_DOCUMENTS of
+    them, chosen by a hash of doc_id.  At most EXAMPLES distinct tokens of each label, of
+    EXAMPLE_CHARS at most, are used.  Ordinary tokens with digits and those in capitals
+    have labels of their own, as other words would leave few of them in a sample.
     """
 
-    @F.arrow_udf("array<struct<secret boolean, token string>>")
-    def examples(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        kind = pa.list_(pa.struct([("secret", pa.bool_()), ("token", pa.string())]))
-        for batch in texts:
-            rows = []
-            for text in batch.to_pylist():
-                spans = base_spans(text or "")
-                rows.append([{"secret": True, "token": text[value:end]} for _, _, end, value in spans]
-                            + [{"secret": False, "token": m[0]} for m in other_tokens(text or "", spans)])
-            yield pa.array(rows, kind)
+    def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kept: dict[str, set[str]] = {"secret": set(), "number": set(), "capitals": set(), "word": set()}
+        for batch in batches:
+            for text, sampled in zip(batch.column("text"), batch.column("sampled").to_pylist()):
+                text = text.as_py() or ""
+                spans = base_spans(text)
+                kept["secret"].update(text[value:end] for _, _, end, value in spans)
+                if sampled:
+                    for m in outside([*TOKEN.finditer(text)], spans):
+                        kept["number" if DIGIT.search(m[0]) else "capitals" if m[0].isupper() else "word"].add(m[0])
+            kept = {label: first_examples(tokens) for label, tokens in kept.items()}
+        rows = [(label, place(token), token) for label, tokens in kept.items() for token in tokens]
+        yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.string()), pa.array([r[1] for r in rows], pa.int64()),
+                                          pa.array([r[2] for r in rows], pa.string())], ["label", "place", "token"])
 
     share = min(1.0, SAMPLE_DOCUMENTS / max(1, docs.count()))
-    sample = docs.where(F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(1 << 30)) < int(share * (1 << 30)))
-    tokens = (sample.select(F.explode(examples(F.col("text"))).alias("example")).select("example.*")
-              .where(F.length("token") <= EXAMPLE_CHARS).distinct())
-    secret, ordinary = ([r.token for r in tokens.where(F.col("secret") == label).orderBy(F.xxhash64("token"), "token").limit(EXAMPLES).collect()]
-                        for label in (True, False))
-    return FormatModel(secret, ordinary)
+    sampled = F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(1 << 30)) < int(share * (1 << 30))
+    folder = fresh_run_folder(docs.sparkSession, "secret_examples")
+    docs.select("text", sampled.alias("sampled")).mapInArrow(examples, EXAMPLE_SCHEMA).write.parquet(folder)
+    found = docs.sparkSession.read.schema(EXAMPLE_SCHEMA).parquet(folder).distinct()
+    secret, *ordinary = ([r.token for r in found.where(F.col("label") == label).orderBy("place", "token").limit(EXAMPLES).collect()]
+                         for label in ("secret", "number", "capitals", "word"))
+    return FormatModel(secret, sum(ordinary, []))
 
 
 def all_spans(text: str, model: FormatModel) -> list[tuple[int, int, int, int]]:
     """Spans of the fixed patterns and of learned formats, by start, then kind."""
     spans = base_spans(text)
-    spans += [(m.start(), 3, m.end(), m.start()) for m in other_tokens(text, spans) if model.is_secret(m[0])]
-    return sorted(spans)
+    learned = outside([m for m in TOKEN.finditer(text) if model.is_secret(m[0])], spans)
+    return sorted(spans + [(m.start(), 3, m.end(), m.start()) for m in learned])
 
 
 def find_secrets(text: Column, model: FormatModel) -> Column:

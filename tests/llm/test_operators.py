@@ -171,6 +171,46 @@ def test_learned_secret_formats(spark):
     assert found[0].masked == "api_key=[secret] and order-2024-00-10-number"
 
 
+@pytest.mark.parametrize(("alphabet", "length"), [("ABCDEFGHJKLMNPQRSTUVWXYZ0123456789", 12), ("ABCDEFGHJKLMNPQRSTUVWXYZabcdefghijkmnopqrstuvwxyz", 20),
+                                                    ("ABCDEFGHJKLMNPQRSTUVWXYZ0123456789", 30)])
+def test_many_bare_keys(spark, alphabet, length):
+    """Short keys and keys without digits are found, even if most stand without a name; words and numbers are not."""
+    # Credentials made up for the test.
+    rng = random.Random(8)
+
+    def key():
+        return "".join(rng.choices(alphabet, k=length))
+
+    def others():
+        words = ["".join(rng.choices(["an", "ther", "ing", "le", "sto", "ver", "un"], k=4)) for _ in range(6)]
+        return " ".join([*words, words[0].upper(), f"555-{rng.randrange(10_000):04}", str(rng.randrange(10**15, 10**16))])
+
+    named = [f"api_key={key()} {others()}" for _ in range(300)]
+    bare = [f"{key()} {others()}" for _ in range(600)]
+    docs = spark.createDataFrame([*enumerate(named + bare)], "doc_id long, text string")
+    model = secret_scan.fit(docs)
+    found = {r.doc_id: [tuple(s)[:3] for s in r.spans] for r in docs.select("doc_id", secret_scan.find_secrets(F.col("text"), model).alias("spans")).collect()}
+    assert all(found[i] == [("assign", 0, 8 + length)] for i in range(300))
+    assert all(found[i] in ([], [("format", 0, length)]) for i in range(300, 900))
+    # A short key of letters alone, or nearly so, can pass for a word in capitals.
+    assert sum(map(bool, map(found.get, range(300, 900)))) >= 480
+
+
+def test_rare_credentials_are_learned_from_all_documents(spark, monkeypatch):
+    """Ordinary tokens come from a sample of documents, credentials from all of them."""
+    # Credentials made up for the test.
+    rng = random.Random(9)
+
+    def key():
+        return "zk_" + "".join(rng.choices("ABCDEFGHJKLMNPQRSTUVWXYZ0123456789", k=28))
+
+    monkeypatch.setattr(secret_scan, "SAMPLE_DOCUMENTS", 100)
+    texts = [f"token={key()}" if i % 100 == 0 else "ordinary sentence without anything" for i in range(4_000)]
+    model = secret_scan.fit(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string"))
+    assert model.credentials.root.total >= 40
+    assert model.is_secret(key())
+
+
 def test_automaton_prefers_its_own_format():
     own = Automaton([f"ab{i:04}" for i in range(300)])
     assert own.bits("ab0301") < own.bits("0301ab")
