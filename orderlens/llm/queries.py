@@ -15,11 +15,13 @@ from orderlens.llm import (
     byte_bpe,
     chat_format,
     decontaminate,
+    exact_search,
     language_id,
     quality,
     repeated_passages,
     secret_scan,
     simhash,
+    source_divergence,
     token_counts,
     url_filter,
 )
@@ -28,6 +30,8 @@ from orderlens.sources.tables import read_table
 RANK_FILE = "byte_bpe_50k.tiktoken"
 WORD_FILE = "word_bpe_49k.json"
 CONTEXT_TOKENS = 2048
+QUERY_STEP = 20
+NEIGHBOURS = 20
 URL_RULES = (
     url_filter.Rule("com/", block=False),
     url_filter.Rule("example.com/en/", block=True),
@@ -121,3 +125,13 @@ def without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page may be crawled, by rule or by the look of its URL."""
     return url_filter.judge_urls(read_table(spark, folder, "pages"), URL_RULES)
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The vectors with the highest inner product for every twentieth vector."""
+    return exact_search.best_matches(read_table(spark, folder, "embeddings"), QUERY_STEP, NEIGHBOURS)
+
+
+def source_word_use(spark: SparkSession, folder: str) -> DataFrame:
+    """How the sources of each language differ, and the terms that each one favours."""
+    return source_divergence.audit_sources(read_table(spark, folder, "documents"))
