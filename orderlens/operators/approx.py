@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.contracts import DAILY_SUMMARY
+from orderlens.functions.money import money_sum
 from orderlens.functions.time_keys import hour_start
 from orderlens.operators.fact import order_lines, sales_fact
 from orderlens.operators.kpis import ORDER_KPI_COLUMNS, is_returned, product_rollup
@@ -29,7 +30,7 @@ def approx_order_kpis(items: DataFrame, orders: DataFrame, products: DataFrame)
     fact = sales_fact(items, orders, products)
     daily = fact.groupBy("order_date").agg(
         F.approx_count_distinct("order_id", RELATIVE_SD).alias("_orders"),
-        kpis.money_sum("sale_price").cast("double").alias("total_revenue"),
+        money_sum("sale_price").alias("total_revenue"),
         F.count("order_item_id").alias("total_items_sold"),
         F.try_divide(F.count_if(is_returned(F.col("status"))).cast("double"),
                      F.count(F.lit(1)).cast("double")).alias("return_rate"),

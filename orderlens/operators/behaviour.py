@@ -7,8 +7,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderlens.functions.money import money_of_parts, money_parts, money_sum
 from orderlens.operators.fact import order_lines
-from orderlens.operators.kpis import money_sum
 
 # The year and month segments of a source file's key, such as archive/orders/2024/06/x.csv.
 FILE_MONTH = r"(?:^|/)([0-9]{4})/(0[1-9]|1[0-2])(?=/|$)"
@@ -47,8 +47,8 @@ def price_vs_retail(priced: DataFrame) -> DataFrame:
     """Mean sale and retail price per product and day, and the lines sold above retail."""
     n = F.count("*")
     return priced.groupBy("product_id", "order_date").agg(
-        n.alias("lines"), (money_sum("sale_price").cast("double") / n).alias("avg_sale_price"),
-        (money_sum("retail_price").cast("double") / n).alias("avg_retail_price"),
+        n.alias("lines"), (money_sum("sale_price") / n).alias("avg_sale_price"),
+        (money_sum("retail_price") / n).alias("avg_retail_price"),
         F.count_if(F.col("sale_price") > F.col("retail_price")).alias("lines_above_retail"))
 
 
@@ -65,20 +65,18 @@ def bought_together(fact: DataFrame) -> DataFrame:
 
 
 def customer_cohorts(fact: DataFrame) -> DataFrame:
-    """Customers, orders and revenue per month of first order and month of order."""
-    active = fact.where("user_id is not null and created_at is not null").groupBy(
-        "user_id", month(F.col("created_at")).alias("order_month")).agg(
-        F.count_distinct("order_id").alias("orders"), money_sum("sale_price").alias("revenue"))
-    first = active.groupBy("user_id").agg(F.min("order_month").alias("cohort_month"))
+    """Customers, orders and revenue per month of first order and month of order.
+
+    The fact is reduced to one row per customer, month and order, which is checkpointed
+    and gives all counts.
+    """
+    visits = fact.where("user_id is not null and created_at is not null").groupBy(
+        "user_id", month(F.col("created_at")).alias("order_month"), "order_id").agg(money_parts("sale_price").alias("spent")).checkpoint()
+    first = visits.groupBy("user_id").agg(F.min("order_month").alias("cohort_month"))
     sizes = first.groupBy("cohort_month").agg(F.count("*").alias("cohort_size"))
-    # An order has rows of several customers only if it was loaded twice, so orders are counted exactly apart.
-    orders = (fact.where("user_id is not null and created_at is not null")
-              .select("user_id", "order_id", month(F.col("created_at")).alias("order_month")).distinct()
-              .join(first, "user_id").groupBy("cohort_month", "order_month").agg(F.count_distinct("order_id").alias("orders")))
-    spent = active.join(first, "user_id").groupBy("cohort_month", "order_month").agg(
-        F.count("*").alias("customers"), F.sum("revenue").cast("double").alias("revenue"))
-    return (spent.join(orders, ["cohort_month", "order_month"]).join(sizes, "cohort_month")
-            .select("cohort_month", "order_month", "cohort_size", "customers", "orders", "revenue"))
+    return (visits.join(first, "user_id").groupBy("cohort_month", "order_month").agg(
+        F.count_distinct("user_id").alias("customers"), F.count_distinct("order_id").alias("orders"), money_of_parts("spent").alias("revenue"))
+        .join(sizes, "cohort_month").select("cohort_month", "order_month", "cohort_size", "customers", "orders", "revenue"))
 
 
 # --- reference SQL (DuckDB) ------------------------------------------------

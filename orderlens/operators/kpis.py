@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.contracts import DAILY_SUMMARY, RETURNED_STATUS
+from orderlens.functions.money import money_of_parts, money_parts, money_sum
 from orderlens.functions.time_keys import hour_start, month_start
 from orderlens.operators.fact import catalog, order_lines, sales_fact
 
@@ -33,11 +34,6 @@ def returned_flag(status: Column) -> Column:
     return F.when(is_returned(status), 1).otherwise(0)
 
 
-def money_sum(price: Column | str) -> Column:
-    """Sum of prices as decimals: unlike a sum of doubles, it does not depend on row order."""
-    return F.sum((F.col(price) if isinstance(price, str) else price).cast("decimal(28,6)"))
-
-
 def _share(part: Column, whole: Column) -> Column:
     return F.try_divide(part.cast("double"), whole.cast("double"))
 
@@ -55,22 +51,22 @@ def product_rollup(lines: DataFrame, products: DataFrame, line_keys: Sequence[st
     keyed = lines.select(*by, "product_id", *line_keys, "sale_price", "order_item_id", "status")
     returned = is_returned(F.col("status"))
     partial = keyed.groupBy(*by, "product_id", *line_keys).agg(
-        money_sum("sale_price").alias("revenue"),
+        money_parts("sale_price").alias("revenue"),
         F.count("sale_price").alias("priced"),
         F.count(F.lit(1)).alias("rows"),
         F.count("order_item_id").alias("items"),
         F.count_if(returned).alias("returned"),
-        money_sum(F.when(returned, F.col("sale_price"))).alias("returned_revenue"),
+        money_parts(F.when(returned, F.col("sale_price"))).alias("returned_revenue"),
     )
     attrs = catalog(products, by).select(*by, "product_id", *product_keys)
     joined = partial.join(attrs, [*by, "product_id"], "inner")
     return joined.groupBy(*by, *product_keys, *line_keys).agg(
-        F.sum("revenue").cast("double").alias("revenue"),
+        money_of_parts("revenue").alias("revenue"),
         F.sum("priced").alias("priced"),
         F.sum("rows").alias("rows"),
         F.sum("items").alias("items"),
         F.sum("returned").alias("returned"),
-        F.sum("returned_revenue").cast("double").alias("returned_revenue"),
+        money_of_parts("returned_revenue").alias("returned_revenue"),
     )
 
 
@@ -156,7 +152,7 @@ def order_kpis_with_counts(fact: DataFrame, by: Sequence[str] = ()) -> DataFrame
     behind the return rate."""
     return fact.groupBy(*by, "order_date").agg(
         F.count_distinct("order_id").alias("total_orders"),
-        money_sum("sale_price").cast("double").alias("total_revenue"),
+        money_sum("sale_price").alias("total_revenue"),
         F.count("order_item_id").alias("total_items_sold"),
         F.count_if(is_returned(F.col("status"))).alias("returned_rows"),
         F.count(F.lit(1)).alias("fact_rows"),
@@ -186,7 +182,7 @@ def hourly_kpis(items: DataFrame, orders: DataFrame, products: DataFrame) -> Dat
     """Hourly revenue, orders, items, return rate and customers."""
     fact = sales_fact(items, orders, products).where(F.col("created_at").isNotNull())
     return (fact.groupBy(hour_start(F.col("created_at")).alias("hour_start")).agg(
-        money_sum("sale_price").cast("double").alias("revenue"),
+        money_sum("sale_price").alias("revenue"),
         F.count_distinct("order_id").alias("orders"),
         F.count(F.lit(1)).alias("items"),
         _share(F.count_if(is_returned(F.col("status"))), F.count(F.lit(1))).alias("return_rate"),
@@ -199,7 +195,7 @@ def brand_category_revenue(items: DataFrame, orders: DataFrame, products: DataFr
     fact = sales_fact(items, orders, products)
     return fact.groupBy("brand", "category").agg(
         F.count(F.lit(1)).alias("items_sold"),
-        money_sum("sale_price").cast("double").alias("revenue"),
+        money_sum("sale_price").alias("revenue"),
         F.count_distinct("order_id").alias("orders"),
     )
 
@@ -208,7 +204,7 @@ def monthly_category_kpis(items: DataFrame, orders: DataFrame, products: DataFra
     """Category KPIs rolled up to calendar months of order creation."""
     fact = sales_fact(items, orders, products).withColumn("month", month_start(F.col("created_at")))
     return fact.groupBy("category", "month").agg(
-        money_sum("sale_price").cast("double").alias("revenue"),
+        money_sum("sale_price").alias("revenue"),
         F.count(F.lit(1)).alias("lines"),
         F.count_distinct("order_id").alias("orders"),
         _share(F.count_if(is_returned(F.col("status"))), F.count(F.lit(1))).alias("return_rate"),
@@ -225,7 +221,7 @@ def customer_kpis(items: DataFrame, orders: DataFrame, products: DataFrame) -> D
     return fact.groupBy("user_id").agg(
         F.count_distinct("order_id").alias("orders"),
         F.count(F.lit(1)).alias("lines"),
-        money_sum("sale_price").cast("double").alias("revenue"),
+        money_sum("sale_price").alias("revenue"),
         _share(F.count_if(is_returned(F.col("status"))), F.count(F.lit(1))).alias("return_rate"),
         F.min("order_date").alias("first_order_date"),
         F.max("order_date").alias("last_order_date"),
@@ -287,7 +283,7 @@ def fulfilment_percentiles(orders: DataFrame) -> DataFrame:
 def category_revenue_share(category: DataFrame) -> DataFrame:
     """Each category's share of its day's revenue (non-null days)."""
     rows = category.where(F.col("order_date").isNotNull())
-    day = rows.groupBy("order_date").agg(money_sum("daily_revenue").cast("double").alias("day_revenue"))
+    day = rows.groupBy("order_date").agg(money_sum("daily_revenue").alias("day_revenue"))
     joined = rows.join(day, "order_date", "inner")
     share = F.when(F.col("day_revenue") != 0,
                    F.try_divide(F.col("daily_revenue"), F.col("day_revenue")))
@@ -472,15 +468,15 @@ FULL OUTER JOIN (SELECT * FROM b WHERE order_date IS NOT NULL) b ON a.order_date
 def category_kpis_from_fact(fact: DataFrame) -> DataFrame:
     """Category KPIs of a sales fact that is already joined."""
     return fact.groupBy("category", "order_date").agg(
-        money_sum("sale_price").cast("double").alias("daily_revenue"),
-        F.avg(F.col("sale_price").cast("decimal(28,6)")).cast("double").alias("avg_order_value"),
+        money_sum("sale_price").alias("daily_revenue"),
+        F.try_divide(money_sum("sale_price"), F.count("sale_price").cast("double")).alias("avg_order_value"),
         _share(F.count_if(is_returned(F.col("status"))), F.count(F.lit(1))).alias("return_rate"))
 
 
 def hourly_revenue_from_fact(fact: DataFrame) -> DataFrame:
     rows = fact.where(F.col("created_at").isNotNull())
     return rows.groupBy(hour_start(F.col("created_at")).alias("hour_start")).agg(
-        money_sum("sale_price").cast("double").alias("revenue"))
+        money_sum("sale_price").alias("revenue"))
 
 
 def orders_per_hour_from_fact(fact: DataFrame) -> DataFrame:

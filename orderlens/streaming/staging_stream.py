@@ -28,6 +28,7 @@ from pyspark.sql import types as T
 
 from orderlens.contracts import (CONTRACT_COLUMNS, COLUMN_TYPES, DATASETS, LANDING_FILES_SCHEMA,
                                  ORDER_ITEMS, ORDERS, PRODUCTS)
+from orderlens.functions.money import money_sum
 from orderlens.operators import kpis
 from orderlens.operators.fact import SALES_FACT_COLUMNS, sales_fact
 from orderlens.operators.loading import quarantine_rows
@@ -178,7 +179,7 @@ class StagingStream:
         added = read_epochs(spark, f"{self.out}/fact", FACT_SCHEMA).where(F.col(EPOCH) == epoch)
         returned = kpis.is_returned(F.col("status"))
         category = added.groupBy("category", "order_date").agg(
-            kpis.money_sum("sale_price").cast("double").alias("revenue"), F.count("sale_price").alias("priced"),
+            money_sum("sale_price").alias("revenue"), F.count("sale_price").alias("priced"),
             F.count(F.lit(1)).alias("rows"), F.count_if(returned).alias("returned"))
         write_epoch(category, f"{self.out}/partial/category", epoch)
         write_epoch(kpis.hourly_revenue_from_fact(added), f"{self.out}/partial/hourly", epoch)
@@ -221,7 +222,7 @@ def streamed_category_kpis(spark: SparkSession, out: str) -> DataFrame:
     """Category KPIs summed from the per-epoch partials."""
     parts = read_epochs(spark, f"{out}/partial/category", CATEGORY_PARTIAL_SCHEMA)
     total = parts.groupBy("category", "order_date").agg(
-        kpis.money_sum("revenue").cast("double").alias("revenue"), F.sum("priced").alias("priced"),
+        money_sum("revenue").alias("revenue"), F.sum("priced").alias("priced"),
         F.sum("rows").alias("rows"), F.sum("returned").alias("returned"))
     return total.select(
         "category", "order_date", F.col("revenue").alias("daily_revenue"),
@@ -237,7 +238,7 @@ def streamed_order_kpis(spark: SparkSession, out: str) -> DataFrame:
 def streamed_hourly_revenue(spark: SparkSession, out: str) -> DataFrame:
     """Hourly revenue summed from the per-epoch partials."""
     parts = read_epochs(spark, f"{out}/partial/hourly", HOURLY_PARTIAL_SCHEMA)
-    return parts.groupBy("hour_start").agg(kpis.money_sum("revenue").cast("double").alias("revenue"))
+    return parts.groupBy("hour_start").agg(money_sum("revenue").alias("revenue"))
 
 
 def streamed_orders_per_hour(spark: SparkSession, out: str) -> DataFrame:
