@@ -1,7 +1,10 @@
 """URL filter: explicit rules first, then gradient-boosted trees on lexical features.
 
 URLs that a rule decides are the labelled ones.  A bounded sample of them trains the
-trees, which judge the URLs without a rule.
+trees, which judge the URLs without a rule.  Two features say how often URLs of the
+same domain suffix and of the same first path segment are blocked.  For a labelled
+URL they leave out all labels of its own part of the hosts, its own host's among them, so the trees
+learn how far such rates carry over to hosts they have never seen.
 """
 
 from __future__ import annotations
@@ -15,8 +18,12 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-FEATURES = ("length", "depth", "digit_ratio", "entropy", "n_params", "n_labels", "suffix_share", "suffix_blocked")
+FEATURES = ("length", "depth", "digit_ratio", "entropy", "n_params", "n_labels", "suffix_blocked", "section_blocked")
 SAMPLE_URLS = 20_000
+#: Hosts are dealt into so many parts for the rates of blocked URLs.
+HOST_PARTS = 5
+#: A rate starts from the overall one, with the weight of so many URLs.
+PRIOR_URLS = 10
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -48,7 +55,7 @@ def entropy(text: Column) -> Column:
 
 
 def with_features(pages: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
-    """(page_id, host, path, rule, blocked, suffix and the lexical features) per page."""
+    """(page_id, host, path, rule, blocked, suffix, section and the lexical features) per page."""
     host, path = split_url(F.col("url"))
     cut = pages.select("page_id", F.coalesce("url", F.lit("")).alias("url"), host.alias("host"), path.alias("path"))
     ordered = sorted(rules, key=lambda r: -len(r.pattern))
@@ -57,6 +64,7 @@ def with_features(pages: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
         F.coalesce(*(F.when(r.fits(F.col("host"), F.col("path")), F.lit(r.pattern)) for r in ordered), F.lit(None).cast("string")).alias("rule"),
         F.coalesce(*(F.when(r.fits(F.col("host"), F.col("path")), F.lit(float(r.block))) for r in ordered), F.lit(None).cast("double")).alias("blocked"),
         F.substring_index("host", ".", -2).alias("suffix"),
+        F.regexp_extract("path", "^/([^/]*)/", 1).alias("section"),
         F.char_length("url").cast("double").alias("length"),
         F.size(F.filter(F.split("path", "/"), lambda part: part != "")).cast("double").alias("depth"),
         (F.regexp_count("url", F.lit("[0-9]")) / F.greatest(F.char_length("url"), F.lit(1))).alias("digit_ratio"),
@@ -65,6 +73,24 @@ def with_features(pages: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
         F.size(F.split("host", r"\.")).cast("double").alias("n_labels"))
 
 
+def with_blocked_rate(pages: DataFrame, key: str, overall: float) -> DataFrame:
+    """Adds ``<key>_blocked``: the share of blocked URLs among the labelled ones with the same key.
+
+    A labelled URL doesn't see the labels of its own part of the hosts.
+    """
+    part = F.pmod(F.xxhash64("host"), F.lit(HOST_PARTS))
+    labelled = pages.where("blocked is not null").groupBy(key, part.alias("part")).agg(F.sum("blocked").alias("bad"), F.count("*").alias("n"))
+    counts = labelled.groupBy(key).agg(F.sum("bad").alias("bad"), F.sum("n").alias("n"), F.map_from_entries(
+        F.collect_list(F.struct("part", F.struct("bad", "n")))).alias("parts"))
+    own = F.when(F.col("blocked").isNotNull(), F.try_element_at("parts", part))
+
+    def others(name: str) -> Column:
+        return F.coalesce(name, F.lit(0)) - F.coalesce(own[name], F.lit(0))
+
+    rate = (others("bad") + PRIOR_URLS * overall) / (others("n") + PRIOR_URLS)
+    return pages.join(counts, key, "left").withColumn(f"{key}_blocked", rate).drop("bad", "n", "parts")
+
+
 def judge_urls(pages: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
     """(page_id, host, path, rule, verdict, score) for every page.
 
@@ -72,13 +98,15 @@ def judge_urls(pages: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
     blocking).  Null and malformed URLs are judged like any other.  Without labelled
     URLs of both verdicts, pages without a rule are allowed.
     """
-    pages = with_features(pages, rules)
-    suffixes = pages.groupBy("suffix").agg(F.count("*").alias("n"), F.coalesce(F.avg("blocked"), F.lit(0.5)).alias("suffix_blocked"),
-                                           F.count("blocked").alias("labelled"), F.sum("blocked").alias("bad"))
-    total, labelled, bad = suffixes.agg(F.sum("n"), F.sum("labelled"), F.sum("bad")).first()
-    known = pages.join(suffixes.select("suffix", (F.col("n") / (total or 1)).alias("suffix_share"), "suffix_blocked"), "suffix")
+    return judge_labelled(with_features(pages, rules))
+
+
+def judge_labelled(pages: DataFrame) -> DataFrame:
+    """Verdicts for pages with features, of which those with ``blocked`` set are labelled."""
+    labelled, bad = pages.agg(F.count("blocked"), F.sum("blocked")).first()
     if not bad or bad == labelled:
-        return known.select("page_id", "host", "path", "rule", verdict(F.col("blocked")), F.lit(0.0).alias("score"))
+        return pages.select("page_id", "host", "path", "rule", verdict(F.col("blocked")), F.lit(0.0).alias("score"))
+    known = with_blocked_rate(with_blocked_rate(pages, "suffix", bad / labelled), "section", bad / labelled)
     share = min(1.0, SAMPLE_URLS / labelled)
     sample = known.where(F.col("blocked").isNotNull() & (F.pmod(F.xxhash64("page_id"), F.lit(1 << 30)) < int(share * (1 << 30))))
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
