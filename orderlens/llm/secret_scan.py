@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.llm.automata import Automaton
+from orderlens.llm.words import small_batches
 from orderlens.session import fresh_run_folder
 
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII | re.IGNORECASE)
@@ -120,7 +121,7 @@ def fit(docs: DataFrame) -> FormatModel:
 
     def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept: dict[str, set[str]] = {"secret": set(), "number": set(), "capitals": set(), "word": set()}
-        for batch in batches:
+        for batch in small_batches(batches, "text"):
             for text, sampled in zip(batch.column("text"), batch.column("sampled").to_pylist()):
                 text = text.as_py() or ""
                 spans = base_spans(text)
