@@ -6,6 +6,8 @@ Parquet into a fresh shared folder, so a lost executor repeats one stage at most
 
 from __future__ import annotations
 
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,22 @@ from orderlens.session import fresh_run_folder
 from orderlens.sources.tables import read_table
 
 
+#: Texts are long, so the batches that Spark hands to Python are bounded by their bytes.
+BATCH_BYTES = 4 << 20
+
+
+def bounded_batches(stage):
+    """A stage whose Python workers get at most BATCH_BYTES at once, one row at least."""
+
+    @wraps(stage)
+    def bounded(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+        return stage(spark, docs, folder)
+
+    return bounded
+
+
+@bounded_batches
 def keep_identified(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the documents with text in any language: those that hold a letter."""
     model = language_id.fit(docs)
@@ -24,22 +42,26 @@ def keep_identified(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
     return docs.select(F.struct("*").alias("row"), found.alias("found")).where(F.col("found.lang") != language_id.UNKNOWN).select("row.*")
 
 
+@bounded_batches
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one row of each near-duplicate group, the one with the smallest doc_id."""
     return simhash.one_of_each(spark, docs)
 
 
+@bounded_batches
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop the documents that hold a benchmark item."""
     return decontaminate.without_leaks(docs, read_table(spark, folder, "benchmark"))
 
 
+@bounded_batches
 def mask_credentials(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Mask the secrets inside texts; every document stays."""
     text = secret_scan.mask_secrets(F.col("text"), secret_scan.fit(docs))
     return docs.withColumn("text", text).withColumn("n_chars", F.char_length("text").cast("long"))
 
 
+@bounded_batches
 def encode_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids (unsigned 32-bit, little-endian) per document, with the digest of the decoded text."""
     path = tokenizer_file(RANK_FILE)
