@@ -63,9 +63,13 @@ def mask_credentials(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 @bounded_batches
 def encode_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token ids (unsigned 32-bit, little-endian) per document, with the digest of the decoded text."""
-    path = tokenizer_file(RANK_FILE)
-    return byte_bpe.encode(docs, path).select(
+    """Token ids (unsigned 32-bit, little-endian) per document, with the digest of the decoded text.
+
+    The ids are written before they are decoded, so that no core runs two Python workers at once.
+    """
+    path, ids = tokenizer_file(RANK_FILE), fresh_run_folder(spark, "token_ids")
+    byte_bpe.encode(docs, path).select("doc_id", "ids").write.parquet(ids)
+    return spark.read.parquet(ids).select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids",
         F.sha2(byte_bpe.decode(F.col("ids"), path), 256).alias("decoded_sha256"))
 
