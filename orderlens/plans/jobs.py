@@ -28,7 +28,7 @@ from orderlens.operators import kpis, serving
 from orderlens.operators.fact import fact_from_lines, order_lines
 from orderlens.operators.integrity import integrity_report
 from orderlens.operators.loading import quarantine_rows
-from orderlens.operators.validation import REJECTED, VALIDATED, target_key
+from orderlens.operators.validation import REJECTED, VALIDATED, batch_verdict, target_key
 from orderlens.plans import audit
 from orderlens.plans.staged import StagedLoad, load_staging
 
@@ -96,9 +96,10 @@ def run_validation(spark: SparkSession, landing_files: DataFrame, landing_lines:
     batch = F.lit(run_id).cast("bigint")
     checked_with_target = load.checked.withColumn(
         "_target", target_key(F.col("status"), F.col("dataset"), F.col("file_name")))
-    ev = audit.file_events(checked_with_target, F.col("_target"), batch).unionByName(
-        audit.integrity_events(spark.read.parquet(f"{out}/integrity"), batch))
-    audit.write_events(ev, f"{out}/events")
+    found = batch_verdict(spark.range(1).select(batch.alias("batch_id")), load.checked.withColumn("batch_id", batch))
+    audit.write_events(audit.union_events([
+        audit.file_events(checked_with_target, F.col("_target"), batch), audit.no_files_events(found),
+        audit.integrity_events(spark.read.parquet(f"{out}/integrity"), batch)]), f"{out}/events")
     return spark.read.parquet(f"{out}/report")
 
 
@@ -119,14 +120,35 @@ def unprocessed(df: DataFrame, ledger: DataFrame | None) -> DataFrame:
     return df.join(ledger.select(F.col("path").alias("source_file")), "source_file", "left_anti")
 
 
+def write_kpis(spark: SparkSession, products: DataFrame, orders: DataFrame, items: DataFrame, out: str) -> Stores:
+    """Both KPI tables of the given rows in served form, written as ``category_kpis`` and ``daily_kpis``.
+
+    Both start from the lines joined to their orders, the largest join of the job.  It is
+    written once to the shared output, as are the KPIs, which an upsert reads twice.
+    """
+    _write(order_lines(items, orders), f"{out}/order_lines")
+    lines = spark.read.parquet(f"{out}/order_lines")
+    _write(serving.served_category_kpis(kpis.category_kpis_from_lines(lines, products)), f"{out}/category_kpis")
+    _write(serving.served_order_kpis(kpis.order_kpis_from_fact(fact_from_lines(lines, products))), f"{out}/daily_kpis")
+    return Stores(category=spark.read.parquet(f"{out}/category_kpis"), daily=spark.read.parquet(f"{out}/daily_kpis"))
+
+
+def write_stores(spark: SparkSession, stores: Stores, out: str) -> Stores:
+    """The stores written as ``category_kpi_store`` and ``daily_kpi_store``."""
+    _write(stores.category, f"{out}/category_kpi_store")
+    _write(stores.daily, f"{out}/daily_kpi_store")
+    return Stores(category=spark.read.parquet(f"{out}/category_kpi_store"), daily=spark.read.parquet(f"{out}/daily_kpi_store"))
+
+
 def run_transformation(spark: SparkSession, products: DataFrame, orders: DataFrame,
                        items: DataFrame, stores: Stores, out: str,
                        ledger: DataFrame | None = None, run_id: int = 0,
-                       accepted: DataFrame | None = None) -> Stores:
+                       accepted: DataFrame | None = None, absent: list[str] | None = None) -> Stores:
     """Compute both KPI tables and upsert them; returns the stores after the run.
 
     Rows of files the ``ledger`` lists are skipped, and the new ledger keeps its entries.
-    ``accepted`` lists the input files (path) where some may have no rows.  When a dataset has no rows
+    ``accepted`` lists the input files (path) where some may have no rows, and ``absent``
+    names the datasets without rows if the caller knows them.  When a dataset has no rows
     nothing is computed or written but a warning event naming the missing
     datasets, and the given stores are returned.  Otherwise writes
     ``category_kpi_store``, ``daily_kpi_store``, ``ledger`` (files processed so
@@ -137,40 +159,30 @@ def run_transformation(spark: SparkSession, products: DataFrame, orders: DataFra
     one = spark.range(1)
     started = audit.events(one, stage=F.lit(audit.TRANSFORMATION), batch_id=batch,
                            level=F.lit("info"), message=F.lit("transformation started"))
-    absent = missing_datasets(products, orders, items)
+    if absent is None:
+        absent = missing_datasets(products, orders, items)
     if absent:
         warn = audit.events(one, stage=F.lit(audit.TRANSFORMATION), batch_id=batch,
                             level=F.lit("warning"), message=F.lit("datasets missing"),
                             missing_datasets=F.array(*[F.lit(d) for d in sorted(absent)]))
         audit.write_events(started.unionByName(warn), f"{out}/events")
         return stores
-    else:
-        # Both KPI tables start from the lines joined to their orders, the
-        # largest join of the job.  It is written once to the shared output, as
-        # are the KPIs, which an upsert reads twice.
-        _write(order_lines(items, orders), f"{out}/order_lines")
-        lines = spark.read.parquet(f"{out}/order_lines")
-        _write(serving.served_category_kpis(kpis.category_kpis_from_lines(lines, products)), f"{out}/category_kpis")
-        _write(serving.served_order_kpis(kpis.order_kpis_from_fact(fact_from_lines(lines, products))), f"{out}/daily_kpis")
-        _write(serving.upsert(stores.category, spark.read.parquet(f"{out}/category_kpis"), CATEGORY_STORE_KEY),
-               f"{out}/category_kpi_store")
-        _write(serving.upsert(stores.daily, spark.read.parquet(f"{out}/daily_kpis"), DAILY_STORE_KEY), f"{out}/daily_kpi_store")
-        files = (products.select("source_file").unionByName(orders.select("source_file"))
-                 .unionByName(items.select("source_file")).select(F.col("source_file").alias("path")))
-        if accepted is not None:
-            files = files.unionByName(accepted.select("path"))
-        _write(files.distinct().select("path", batch.alias("processed_batch")), f"{out}/processed")
-        processed = spark.read.parquet(f"{out}/processed")
-        earlier = processed.limit(0) if ledger is None else ledger.select("path", "processed_batch")
-        _write(earlier.unionByName(processed), f"{out}/ledger")
-        archived = audit.events(processed,
-                                stage=F.lit(audit.TRANSFORMATION), batch_id=batch,
-                                level=F.lit("info"), message=F.lit("file archived"),
-                                source=F.col("path"),
-                                target=F.concat(F.lit("archive/"), F.col("path")))
-        audit.write_events(started.unionByName(archived), f"{out}/events")
-    return Stores(category=spark.read.parquet(f"{out}/category_kpi_store"),
-                  daily=spark.read.parquet(f"{out}/daily_kpi_store"))
+    computed = write_kpis(spark, products, orders, items, out)
+    after = write_stores(spark, Stores(category=serving.upsert(stores.category, computed.category, CATEGORY_STORE_KEY),
+                                       daily=serving.upsert(stores.daily, computed.daily, DAILY_STORE_KEY)), out)
+    files = (products.select("source_file").unionByName(orders.select("source_file"))
+             .unionByName(items.select("source_file")).select(F.col("source_file").alias("path")))
+    if accepted is not None:
+        files = files.unionByName(accepted.select("path"))
+    _write(files.distinct().select("path", batch.alias("processed_batch")), f"{out}/processed")
+    processed = spark.read.parquet(f"{out}/processed")
+    earlier = processed.limit(0) if ledger is None else ledger.select("path", "processed_batch")
+    _write(earlier.unionByName(processed), f"{out}/ledger")
+    archived = audit.events(processed, stage=F.lit(audit.TRANSFORMATION), batch_id=batch,
+                            level=F.lit("info"), message=F.lit("file archived"),
+                            source=F.col("path"), target=F.concat(F.lit("archive/"), F.col("path")))
+    audit.write_events(started.unionByName(archived), f"{out}/events")
+    return after
 
 
 def run_end_to_end(spark: SparkSession, landing_files: DataFrame, landing_lines: DataFrame,

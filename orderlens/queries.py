@@ -15,7 +15,7 @@ from orderlens.contracts import CATEGORY_STORE_KEY, DAILY_STORE_KEY
 from orderlens.operators import approx, behaviour, integrity, kpis, loading, serving, validation
 from orderlens.operators.fact import items_with_orders as _pairs
 from orderlens.operators.fact import sales_fact as _fact
-from orderlens.plans import batches, jobs, staged
+from orderlens.plans import backfill, batches, jobs, staged, workflow
 from orderlens.plans.jobs import Stores, run_end_to_end, run_transformation, run_validation
 from orderlens.session import fresh_run_folder
 from orderlens.sources import staging
@@ -447,3 +447,16 @@ def validated_kpis(spark: SparkSession, root: str) -> DataFrame:
     stores = run_end_to_end(spark, files, lines, _stores(spark, root),
                             fresh_run_folder(spark, "validated_kpis"))
     return stores.category
+
+
+def workflow_runs(spark: SparkSession, root: str) -> DataFrame:
+    """One validation and transformation run per upload batch, each starting from what earlier runs left."""
+    return workflow.run_batches(spark, fresh_run_folder(spark, "workflow"), *_staging(spark, root), _stores(spark, root))
+
+
+def backfill_kpis(spark: SparkSession, root: str) -> DataFrame:
+    """The category store after all history and the accepted uploads were computed together."""
+    files, lines = _staging(spark, root)
+    load = staged.load_staging(files, lines, materialize=True)
+    out = fresh_run_folder(spark, "backfill")
+    return backfill.run_backfill(spark, read_retail(spark, root), load, files, _stores(spark, root), out).category

@@ -4,7 +4,8 @@ Reads the staging area either from a folder of CSV objects named by
 ``ORDERLENS_STAGING`` (tagged with upload batch ``ORDERLENS_BATCH``, default 1)
 or as ``landing_files`` and ``landing_lines`` tables in ``ORDERLENS_TABLES``.
 Writes the zones, report, verdict and events into ``ORDERLENS_OUTPUT`` (a fresh
-folder under the checkpoint root if unset) and prints the verdict as JSON.
+folder under the checkpoint root if unset) and prints the verdict as JSON.  With
+``ORDERLENS_STORES``, files that a transformation run has archived there are passed over.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ import json
 import os
 
 from orderlens.plans.jobs import run_validation
+from orderlens.plans.workflow import archived_files
 from orderlens.session import build_session, fresh_run_folder
 from orderlens.sources.staging_folder import landing_files_from_folder, landing_lines_from_folder
 from orderlens.sources.tables import read_landing_files, read_landing_lines
@@ -32,6 +34,10 @@ def main() -> None:
         lines = landing_lines_from_folder(spark, staging)
     else:
         files, lines = read_landing_files(spark, tables), read_landing_lines(spark, tables)
+    home = os.environ.get("ORDERLENS_STORES")
+    archive = archived_files(spark, home) if home else None
+    if archive is not None:
+        files = files.join(archive, "path", "left_anti")
     run_validation(spark, files, lines, out)
     verdict = spark.read.json(f"{out}/verdict").first().asDict()
     print(json.dumps({**verdict, "output": out}))

@@ -83,5 +83,6 @@ def test_validation_writes_zones_verdict_and_events(spark):
     quarantine = {(r.path, r.reason) for r in spark.read.parquet(f"{out}/quarantine").collect()}
     assert quarantine == {("staging/products/good.csv", "field_count"),
                           ("staging/products/bad.csv", "rejected_file")}
-    statuses = {r.status for r in spark.read.json(f"{out}/events").collect() if r.status}
-    assert statuses == {"validated", "rejected", "error"}
+    statuses = {(r.dataset, r.status) for r in spark.read.json(f"{out}/events").collect() if r.status}
+    assert statuses == {*(("products", s) for s in ("validated", "rejected", "error")),
+                        ("orders", "no_files_found"), ("order_items", "no_files_found")}
