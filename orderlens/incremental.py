@@ -4,6 +4,7 @@ Reads new staged objects as listing files (rows shaped like ``landing_files``)
 from ``ORDERLENS_LISTING``, their text lines and the starting stores from the
 tables in ``ORDERLENS_TABLES``, and keeps both KPI stores current below
 ``ORDERLENS_OUTPUT`` batch by batch, holding back batches that lack a dataset.
+If ``landing_lines`` is partitioned by ``batch_id``, each batch reads its own lines only.
 Progress is kept in ``<output>/checkpoint``: a later run continues after the
 last committed batch, and a batch replayed after a failure writes the same
 stores.  Processes what is listed, then stops.

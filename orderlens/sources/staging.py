@@ -69,6 +69,23 @@ def header_scan(manifest: DataFrame, lines: DataFrame) -> DataFrame:
         F.when(columns.isNull(), F.lit(0)).otherwise(F.size(columns)).cast("int").alias("n_columns"))
 
 
+def write_lines_by_batch(landing_files: DataFrame, lines: DataFrame, folder: str) -> None:
+    """Write the staged lines in partitions by upload batch, so that a stream reads each line once."""
+    lines.join(landing_files.select("path", "batch_id"), "path").write.partitionBy("batch_id").parquet(folder)
+
+
+def lines_of_batches(landing_files: DataFrame, lines: DataFrame) -> DataFrame:
+    """The lines that can belong to the given files.
+
+    Of lines with a ``batch_id`` (see ``write_lines_by_batch``), only the partitions of the
+    files' batches are read; other lines come back as they are.
+    """
+    if "batch_id" not in lines.columns:
+        return lines
+    batches = [r.batch_id for r in landing_files.select("batch_id").distinct().collect()]
+    return lines.where(F.col("batch_id").isin(batches)).drop("batch_id")
+
+
 # --- reference SQL (DuckDB, over table landing_files) ----------------------
 
 FILE_MANIFEST_SQL = """

@@ -33,6 +33,7 @@ from orderlens.operators.validation import VALIDATED, target_key
 from orderlens.plans import audit
 from orderlens.plans.jobs import Stores, missing_datasets
 from orderlens.plans.staged import load_staging
+from orderlens.sources.staging import lines_of_batches
 from orderlens.streaming.staging_stream import (EPOCH, epoch_path, init_table, listing_stream,
                                                 read_epochs, seeded, staged_schema, write_epoch)
 
@@ -48,7 +49,8 @@ PROCESSED_SCHEMA = T.StructType([
 class HoldBackStream:
     """``foreachBatch`` processor keeping both KPI stores current.
 
-    ``read_lines`` reads the staged lines anew for every batch.
+    ``read_lines`` reads the staged lines anew for every batch; of lines partitioned by
+    ``batch_id``, only the batch's own partition is scanned.
     """
 
     def __init__(self, read_lines: Callable[[], DataFrame], out: str):
@@ -75,7 +77,7 @@ class HoldBackStream:
 
     def process(self, files: DataFrame, epoch: int) -> None:
         spark = files.sparkSession
-        lines = self.read_lines()
+        lines = lines_of_batches(files, self.read_lines())
         load = load_staging(files, lines, materialize=True)
         batch_id = files.agg(F.max("batch_id")).first()[0]
         batch = F.lit(batch_id).cast("bigint")

@@ -34,6 +34,7 @@ from orderlens.operators.fact import SALES_FACT_COLUMNS, sales_fact
 from orderlens.operators.loading import quarantine_rows
 from orderlens.plans.jobs import validation_report
 from orderlens.plans.staged import load_staging
+from orderlens.sources.staging import lines_of_batches
 
 EPOCH = "epoch"
 
@@ -160,7 +161,7 @@ class StagingStream:
 
     def process(self, files: DataFrame, epoch: int) -> None:
         spark = files.sparkSession
-        lines = self.read_lines()
+        lines = lines_of_batches(files, self.read_lines())
         load = load_staging(files, lines, materialize=True)
         write_epoch(validation_report(load), f"{self.out}/routing", epoch)
         write_epoch(quarantine_rows(load.checked, lines), f"{self.out}/quarantine", epoch)

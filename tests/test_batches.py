@@ -101,3 +101,45 @@ def test_staged_integrity_report(spark, case):
         n_p = sum(1 for i in items if i["product_id"] is None or i["product_id"] not in pid)
         exp = [r for r in (("order_items", "orders", n_o), ("order_items", "products", n_p)) if r[2] > 0]
     assert_same_rows(spark_rows(q.staged_integrity_report(spark, root)), exp, context="staged_integrity")
+
+
+def test_audit_events(spark, case):
+    root, m, sched = case
+    pb = bm.processed_batch_of_file(m, sched)
+    exp = []
+
+    def event(*start, **fields):
+        names = ("missing_columns", "extra_columns", "error", "reference", "invalid_count", "message", "source", "target", "missing_datasets")
+        exp.append((*start, *(fields.get(n) for n in names)))
+
+    for p, c in m.checked.items():
+        b, status = int(c["batch_id"]), c["status"]
+        event("validation", b, "info" if status == "validated" else "error", c["dataset"], p, status, missing_columns=c["missing"],
+              extra_columns=c["extra"], error="no header line" if status == "error" else None)
+        if status != "error":
+            zone = "raw" if status == "validated" else "rejected"
+            event("validation", b, "info", None, None, None, message="file moved", source=p, target=f"{zone}/{c['dataset']}/{c['file_name']}")
+    items, orders, products = (_by_batch(m, pb, d) for d in ("order_items", "orders", "products"))
+    pending = set()
+    for b in sorted({int(x) for x in m.files.batch_id}):
+        listed = {c["dataset"] for c in m.checked.values() if c["batch_id"] == b}
+        for d in set(bm.DATASETS) - listed:
+            event("validation", b, "info", d, None, "no_files_found")
+        if not listed:
+            event("validation", b, "info", None, None, None, message="no files staged")
+        for reference, key, ids in (("orders", "order_id", {o["order_id"] for o in orders.get(b, [])}),
+                                    ("products", "product_id", {x["id"] for x in products.get(b, [])})):
+            invalid = sum(i[key] is None or i[key] not in ids for i in items.get(b, []))
+            if invalid:
+                event("validation", b, "error", "order_items", None, "invalid_references", reference=reference, invalid_count=invalid)
+        event("transformation", b, "info", None, None, None, message="transformation started")
+        pending |= {d for d in bm.DATASETS for r in m.loaded(d) if m.checked[r["source_file"]]["batch_id"] == b}
+        if sched[b] == b:
+            pending = set()
+        else:
+            event("transformation", b, "warning", None, None, None, message="datasets missing, files stay pending",
+                  missing_datasets=sorted(set(bm.DATASETS) - pending))
+    for p, b in pb.items():
+        if b is not None:
+            event("transformation", b, "info", None, None, None, message="file archived", source=p, target=f"archive/{p}")
+    assert_same_rows(spark_rows(q.audit_events(spark, root)), exp, context="audit events")

@@ -6,6 +6,8 @@ import pytest
 
 from orderlens import queries as q
 from orderlens.contracts import CONTRACT_COLUMNS
+from orderlens.session import fresh_run_folder
+from orderlens.sources.staging import lines_of_batches, write_lines_by_batch
 from tests.compare import assert_same_rows, spark_rows
 from tests.staging_model import Staging
 
@@ -151,3 +153,15 @@ def test_file_manifest(spark, case):
     exp = [(r.path, r.path.split("/")[1], r.path.split("/")[-1], r.size_bytes, r.modified_at,
             r.batch_id) for r in m.files.itertuples() if r.path.endswith(".csv")]
     assert_same_rows(spark_rows(q.file_manifest(spark, root)), exp, context="file_manifest")
+
+
+def test_lines_of_a_batch_are_read_from_its_own_partition(spark, data_dir):
+    root = f"{data_dir}/sf0.01"
+    files, lines = (spark.read.parquet(f"{root}/landing_{name}.parquet") for name in ("files", "lines"))
+    folder = fresh_run_folder(spark, "test-lines")
+    write_lines_by_batch(files, lines, folder)
+    batch = files.where("batch_id = 3")
+    found = lines_of_batches(batch, spark.read.parquet(folder))
+    assert sorted(found.select(*lines.columns).collect()) == sorted(lines.join(batch.select("path"), "path", "left_semi").select(*lines.columns).collect())
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [" in plan and "batch_id" in plan.split("PartitionFilters: [")[1].split("]")[0]
