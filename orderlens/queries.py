@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.contracts import CATEGORY_STORE_KEY, DAILY_STORE_KEY
-from orderlens.operators import approx, behaviour, integrity, kpis, loading, serving, validation
+from orderlens.operators import (approx, behaviour, customer_days, integrity, kpis, loading, multiline, repair, serving,
+                                 validation, versions)
 from orderlens.operators.fact import items_with_orders as _pairs
 from orderlens.operators.fact import sales_fact as _fact
 from orderlens.plans import backfill, batches, jobs, staged, workflow
@@ -305,6 +306,29 @@ def rejected_zone(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def repair_rejected(spark: SparkSession, root: str) -> DataFrame:
+    """Repair rejected files whose header only slips in case, spaces or surplus columns; the repaired rows.
+
+    Writes the repaired files for a new upload, their lines that still cannot load, and the other rejected files."""
+    _, lines, checked = _checked(spark, root, materialize=True)
+    repairable = repair.repairable_files(checked).checkpoint(eager=True)
+    out = fresh_run_folder(spark, "repair_rejected")
+    repair.repaired_rows(repairable, lines).write.parquet(f"{out}/rows")
+    rows = spark.read.parquet(f"{out}/rows")
+    repair.repaired_lines(repairable, rows).write.parquet(f"{out}/repaired")
+    loading.quarantine_rows(repairable, lines).write.parquet(f"{out}/quarantine")
+    jobs.rejected_zone(checked.join(repairable, "path", "left_anti"), lines).write.parquet(f"{out}/rejected")
+    return rows
+
+
+def multiline_records(spark: SparkSession, root: str) -> DataFrame:
+    """Records of validated files whose quoted fields may hold line breaks; all other records go to quarantine."""
+    _, lines, checked = _checked(spark, root)
+    placed = multiline.record_lines(checked, lines).checkpoint(eager=True)
+    multiline.unloadable_records(placed).write.parquet(f"{fresh_run_folder(spark, 'multiline_records')}/quarantine")
+    return multiline.multiline_records(placed)
+
+
 def unparsed_fields(spark: SparkSession, root: str) -> DataFrame:
     """Per validated file and typed column: fields that could not be parsed."""
     _, lines, checked = _checked(spark, root, materialize=True)
@@ -371,6 +395,27 @@ def customer_cohorts(spark: SparkSession, root: str) -> DataFrame:
     return behaviour.customer_cohorts(sales_fact(spark, root))
 
 
+def active_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct customers of the last 7, 30 and 90 days, from a table of one summary per day."""
+    path = f"{fresh_run_folder(spark, 'active_customers')}/customer_days"
+    customer_days.customer_days(sales_fact(spark, root)).write.parquet(path)
+    return customer_days.active_customers(spark.read.parquet(path))
+
+
+# --- re-exported rows --------------------------------------------------------
+
+def consolidate_history(spark: SparkSession, root: str) -> DataFrame:
+    """Write the current version of every loaded row; per day, how far re-exported rows inflate the KPIs."""
+    t = read_retail(spark, root)
+    return versions.history_effect(t, versions.write_current(spark, t, fresh_run_folder(spark, "consolidate_history")))
+
+
+def net_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue per category and day after cancellations and refunds, each re-exported sale counted once."""
+    t = read_retail(spark, root)
+    return versions.net_revenue(versions.write_current(spark, t, fresh_run_folder(spark, "net_revenue")))
+
+
 # --- batch-by-batch processing ---------------------------------------------
 
 def _batches(spark: SparkSession, root: str):
