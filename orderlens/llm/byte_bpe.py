@@ -87,19 +87,19 @@ def encode(docs: DataFrame, path: str) -> DataFrame:
                 pieces = pack(pa.record_batch({"piece": distinct.take(pa.array(np.flatnonzero(part == p)))}))
                 yield pa.RecordBatch.from_pydict({"part": pa.array([p], pa.int32()), "block": [name], "pieces": [pieces]})
 
-    def answer(requests: pa.Table) -> pa.Table:
+    def answer(requests: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[bytes, list[int]] = {}
         encode_piece = encoder(path).encode_ordinary
-        lengths, ids = [], []
-        for request in requests["pieces"]:
-            pieces = unpack(request.as_py())["piece"].to_pylist()
-            for piece in pieces:
-                if piece not in known:
-                    known[piece] = encode_piece(piece.decode())
-            lengths.append(zstandard.compress(np.array([len(known[p]) for p in pieces], np.uint32).tobytes()))
-            ids.append(zstandard.compress(np.array([i for p in pieces for i in known[p]], np.uint32).tobytes()))
-        return pa.table({"part": requests["part"], "block": requests["block"],
-                         "lengths": pa.array(lengths, pa.binary()), "ids": pa.array(ids, pa.binary())})
+        for batch in requests:
+            for part, block, request in zip(*(column.to_pylist() for column in batch.columns)):
+                pieces = unpack(request)["piece"].to_pylist()
+                for piece in pieces:
+                    if piece not in known:
+                        known[piece] = encode_piece(piece.decode())
+                lengths = np.array([len(known[p]) for p in pieces], np.uint32)
+                ids = np.array([i for p in pieces for i in known[p]], np.uint32)
+                yield pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int32()), "block": [block],
+                                                  "lengths": [zstandard.compress(lengths.tobytes())], "ids": [zstandard.compress(ids.tobytes())]})
 
     def assemble(held: pa.Table, replies: pa.Table) -> pa.Table:
         answers = {part: (np.frombuffer(zstandard.decompress(lengths), np.uint32), np.frombuffer(zstandard.decompress(ids), np.uint32))
@@ -107,7 +107,8 @@ def encode(docs: DataFrame, path: str) -> DataFrame:
         return pa.concat_tables([put_together(unpack(rows.as_py()).combine_chunks().to_batches()[0], answers, parts, path)
                                  for rows in held["rows"]] or [pa.table({"doc_id": pa.array([], pa.int64()), "ids": pa.array([], pa.binary())})])
 
-    replies = source.mapInArrow(ask, REQUEST_SCHEMA).groupBy("part").applyInArrow(answer, REPLY_SCHEMA)
+    # Each part has a task of its own, which reads its requests one after the other.
+    replies = source.mapInArrow(ask, REQUEST_SCHEMA).repartitionById(parts, F.col("part")).mapInArrow(answer, REPLY_SCHEMA)
     return (packed_blocks(source).groupBy("block")
             .cogroup(replies.groupBy("block")).applyInArrow(assemble, ENCODED_SCHEMA))
 
