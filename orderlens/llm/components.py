@@ -28,7 +28,7 @@ def union_labels(labels: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray
 
 
 def link_components(links: DataFrame) -> DataFrame:
-    """(node, root) for every node of the links (a, b); root is the smallest node reachable.
+    """(node, root) for every node of the links (a, b) but the roots; root is the smallest node reachable.
 
     Links may repeat, name a node twice or come in either direction.  Each pass is
     written to the shared folder, so a lost executor repeats one pass at most.

@@ -32,7 +32,7 @@ SEED = 42
 CHUNK = 1 << 16
 HALF_BITS = 31
 HALF_SHIFTS = (0, 32)
-ANCHOR_SCHEMA = "anchor long, fingerprint long, doc_id long"
+ANCHOR_SCHEMA = "anchor long, fingerprint long"
 LINK_SCHEMA = "a long, b long"
 
 
@@ -111,21 +111,20 @@ def close_pairs(anchor: np.ndarray, prints: np.ndarray, max_bits: int) -> np.nda
 def fingerprint_components(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     """(doc_id, fingerprint, component_id) for every row of (doc_id, fingerprint).
 
-    The component id is the smallest doc_id reachable over links.  Copies share a
-    fingerprint and are represented by their smallest doc_id while links are
-    sought, so a large group of copies costs as much as one document.
+    The component id is the smallest doc_id reachable over links; it is null if no row of
+    the component has one.  Links are sought between distinct fingerprints, so a large
+    group of copies costs as much as one document.
     """
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             values = batch.column("fingerprint").to_numpy().view(np.uint64)
             row, anchor = anchors_of(values, max_bits)
-            ids = batch.column("doc_id").to_numpy()
-            yield pa.RecordBatch.from_arrays([pa.array(anchor.view(np.int64)), pa.array(values[row].view(np.int64)),
-                                              pa.array(ids[row])], ["anchor", "fingerprint", "doc_id"])
+            yield pa.RecordBatch.from_arrays([pa.array(anchor.view(np.int64)), pa.array(values[row].view(np.int64))],
+                                             ["anchor", "fingerprint"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = np.zeros((3, 0), np.int64)
+        held = np.zeros((2, 0), np.int64)
         for batch in batches:
             rows = np.concatenate([held, np.stack([c.to_numpy(zero_copy_only=False) for c in batch.columns])], axis=1)
             whole = int(np.searchsorted(rows[0], rows[0, -1])) if rows.shape[1] else 0
@@ -136,26 +135,27 @@ def fingerprint_components(prints: DataFrame, max_bits: int = MAX_BITS) -> DataF
     def joined(rows: np.ndarray) -> pa.RecordBatch:
         labels = close_pairs(rows[0], rows[1].view(np.uint64), max_bits)
         moved = np.flatnonzero(labels != np.arange(len(labels)))
-        return pa.RecordBatch.from_arrays([pa.array(rows[2][moved]), pa.array(rows[2][labels[moved]])], ["a", "b"])
+        return pa.RecordBatch.from_arrays([pa.array(rows[1][moved]), pa.array(rows[1][labels[moved]])], ["a", "b"])
 
     groups = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id"))
-    links = (groups.select("doc_id", "fingerprint").mapInArrow(send, ANCHOR_SCHEMA)
+    links = (groups.select("fingerprint").mapInArrow(send, ANCHOR_SCHEMA)
              .repartition("anchor").sortWithinPartitions("anchor").mapInArrow(compare, LINK_SCHEMA).distinct())
-    roots = link_components(links)
-    heads = (groups.withColumnRenamed("doc_id", "head").join(roots, F.col("head") == roots.node, "left")
-             .select("fingerprint", F.coalesce("root", "head").alias("component_id")))
+    roots = link_components(links).withColumnRenamed("node", "fingerprint")
+    rooted = groups.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+    least = rooted.groupBy("root").agg(F.min("doc_id").alias("component_id"))
+    heads = rooted.select("fingerprint", "root").join(least, "root").select("fingerprint", "component_id")
     return prints.join(heads, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
                     max_bits: int = MAX_BITS) -> DataFrame:
-    """(doc_id, fingerprint, component_id) per document with a doc_id.
+    """(doc_id, fingerprint, component_id) per document.
 
-    Texts without words have fingerprint zero and link like any other.  Rows
-    without a doc_id cannot name a component and are left out.
+    Texts without words have fingerprint zero and link like any other.  So do rows
+    without a doc_id, which never name a component.
     """
     folder = fresh_run_folder(spark, "fingerprints")
-    (docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), fingerprint(F.col("text"), shingle_words).alias("fingerprint"))
+    (docs.select(F.col("doc_id").cast("long"), fingerprint(F.col("text"), shingle_words).alias("fingerprint"))
      .write.parquet(folder))
     return fingerprint_components(spark.read.parquet(folder), max_bits)
 
