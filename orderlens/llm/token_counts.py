@@ -16,15 +16,17 @@ was written.  Each is one token and ends the word before it.
 from __future__ import annotations
 
 import json
+import sys
 from collections.abc import Iterator
-from functools import lru_cache
-from unicodedata import normalize
+from functools import cached_property, lru_cache
+from unicodedata import category, normalize
 
 import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from orderlens.llm.words import small_batches, split_words
 
@@ -59,10 +61,18 @@ def normalised(text: str) -> str:
     return "".join(map(str.lower, text)) if "Σ" in text or "İ" in text else text.lower()
 
 
+def newer_capitals() -> regex.Pattern:
+    """Capitals that Python's own tables lack, so that ``str.lower`` leaves them as they are."""
+    capitals = regex.findall(r"\p{Lu}", "".join(map(chr, [*range(0xD800), *range(0xE000, sys.maxunicode + 1)])))
+    return regex.compile("|".join(c for c in capitals if category(c) == "Cn") or "(?!)")
+
+
 class PrefixCounter:
     """Token counts of word prefixes, from the merges of a tokenizer file."""
 
     def __init__(self, path: str):
+        self.path = path
+        self.newer_capitals = newer_capitals()
         with open(path, encoding="utf-8") as file:
             settings = json.load(file)
         model = settings["model"]
@@ -89,6 +99,8 @@ class PrefixCounter:
 
     def prepared(self, text: str) -> str:
         """The normalised text, with borders around its added tokens."""
+        if not text.isascii():
+            text = self.newer_capitals.sub(lambda found: self.library.normalizer.normalize_str(found[0]), text)
         if self.added is None or not self.added.search(text):
             return normalised(text)
         return BORDER.join(part if i % 2 else normalised(part) for i, part in enumerate(self.added.split(text)))
@@ -163,10 +175,30 @@ class PrefixCounter:
             states.append(state)
         return [state[2] for state, after in zip(states[1:], [*data[1:], 0]) if after & 0xC0 != 0x80]
 
+    @cached_property
+    def library(self) -> Tokenizer:
+        return Tokenizer.from_file(self.path)
+
+    def takes_as_symbol(self, character: str) -> bool:
+        """Whether the tokenizer cuts a character off both letters and digits, but not off symbols."""
+        cut = self.library.pre_tokenizer.pre_tokenize_str
+        return len(cut("a" + character)) == 2 and len(cut("!" + character)) == 1
+
+    def pieces(self, word: str) -> list[str]:
+        """The word as the tokenizer cuts it.
+
+        The regex module may know letters and digits of a newer Unicode version, which are
+        symbols to the tokenizer.
+        """
+        if word.isascii() or "Cn" not in map(category, word):
+            return PIECE.findall(word)
+        seen = "".join("!" if category(c) == "Cn" and self.takes_as_symbol(c) else c for c in word)
+        return [word[slice(*match.span())] for match in PIECE.finditer(seen)]
+
     def plain_counts(self, word: str) -> list[int]:
         """Token count of each prefix of a word without added tokens, by character."""
         counts, done = [], 0
-        for piece in PIECE.findall(word):
+        for piece in self.pieces(word):
             # The start of a contraction is an apostrophe and a letter, a token each.
             own = [*range(1, len(piece)), 1] if piece[0] == "'" and piece[1:].isalpha() else self.piece_counts(piece)
             counts += [done + n for n in own]

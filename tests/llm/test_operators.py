@@ -235,6 +235,23 @@ def test_prefix_counts_around_added_tokens(spark):
     assert counted.first().prefix_tokens == expected
 
 
+def test_letters_newer_than_the_tokenizer(spark):
+    """Letters and digits count as the tokenizer classes them, whatever Unicode version it knows."""
+    path = queries.tokenizer_file(queries.WORD_FILE)
+    library = Tokenizer.from_file(path)
+    texts = [f"{before}{chr(c)}b7{chr(c)}!" for before in ("å", "a", "") for c in (0x209D, 0x1C89, 0xA7CB, 0x0558, 0x10D40, 0x11DE0, 0x323B0, 0xE01F0)]
+    counted = token_counts.count_prefixes(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string"), path)
+    found = {r.doc_id: r.n for r in counted.select("doc_id", token_counts.total_tokens(F.col("prefix_tokens")).alias("n")).collect()}
+    assert [found[i] for i in range(len(texts))] == [len(library.encode(t, add_special_tokens=False).ids) for t in texts]
+
+
+def test_near_duplicates_linked_by_a_row_without_an_id(spark):
+    """Fingerprints 0 and 63 meet only through 7, whose row has no doc_id; no row of the last one has any."""
+    prints = spark.createDataFrame([(9, 0), (None, 7), (4, 63), (None, -1)], "doc_id long, fingerprint long")
+    found = {r.fingerprint: r.component_id for r in simhash.fingerprint_components(prints).collect()}
+    assert found == {0: 4, 7: 4, 63: 4, -1: None}
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, lang string")
     items = spark.createDataFrame([], "item_id long, text string")
@@ -257,4 +274,4 @@ def test_rows_without_ids_and_repeated_rows(spark):
     cut = Counter((r.doc_id, r.n_removed) for r in repeated_passages.remove_repeats(spark, docs).collect())
     assert cut == {(None, 60): 2, (5, 0): 2, (6, 0): 1}
     groups = Counter((r.doc_id, r.component_id) for r in simhash.near_duplicates(spark, docs).collect())
-    assert groups == {(5, 5): 2, (6, 6): 1}
+    assert groups == {(None, 5): 2, (5, 5): 2, (6, 6): 1}
