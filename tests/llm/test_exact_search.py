@@ -32,6 +32,23 @@ def test_odd_vectors(spark):
     assert search(spark, rows) == brute_force(rows, 5, 7)
 
 
+def test_components_beyond_32_bits(spark):
+    rng = np.random.default_rng(6)
+    rows = [(i, np.float32(rng.normal(size=4)).tolist()) for i in range(40)]
+    rows += [(50, [1e8, 0.5, 0.0, 0.0]), (51, [-7e6, 1.0, 2.0, 0.0]), (52, [3e6, 3e6, -3e6, 1.0]), (53, [0.0, 0.0, 0.0, 2.0 ** 45])]
+    assert search(spark, rows) == brute_force(rows, 5, 7)
+
+
+def test_scores_beyond_64_bits(spark):
+    found = search(spark, [(0, [1e30, 1.0]), (1, [1e30, 1.0]), (2, [-1e30, 1.0]), (3, [0.0, 1.0])])
+    assert found == [(0, 1, 1, 2 ** 63 - 1), (0, 2, 3, 64 * 64), (0, 3, 2, -2 ** 63)]
+
+
+def test_ties_of_opposite_vectors(spark):
+    rows = [(0, [1000.0]), *((i, [-1000.0]) for i in range(600, 0, -1))]
+    assert search(spark, rows, 1000) == brute_force(rows, 1000, 7)
+
+
 def test_fewer_rows_than_places(spark):
     rows = [(0, [1.0, 0.5]), (1, [0.5, 0.5]), (2, [-1.0, 0.0])]
     assert search(spark, rows) == brute_force(rows, 5, 7)
