@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.money import money_of_parts, money_parts, money_sum
-from orderlens.operators.fact import order_lines
+from orderlens.operators.fact import dealt_by_order, order_lines, sales_fact
 
 # The year and month segments of a source file's key, such as archive/orders/2024/06/x.csv.
 FILE_MONTH = r"(?:^|/)([0-9]{4})/(0[1-9]|1[0-2])(?=/|$)"
@@ -52,9 +52,9 @@ def price_vs_retail(priced: DataFrame) -> DataFrame:
         F.count_if(F.col("sale_price") > F.col("retail_price")).alias("lines_above_retail"))
 
 
-def bought_together(fact: DataFrame) -> DataFrame:
+def bought_together(items: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
     """Every pair of products that some order holds, with the orders of both and of each."""
-    held = fact.select("order_id", "product_id").distinct()
+    held = dealt_by_order(sales_fact(items, orders, products).select("order_id", "product_id"), items).distinct()
     counts = held.groupBy("product_id").agg(F.count("*").alias("orders"))
     first, second = (held.select("order_id", F.col("product_id").alias(f"product_{x}")) for x in "ab")
     pairs = (first.join(second, "order_id").where("product_a < product_b")

@@ -387,7 +387,8 @@ def price_vs_retail(spark: SparkSession, root: str) -> DataFrame:
 
 def bought_together(spark: SparkSession, root: str) -> DataFrame:
     """Pairs of products held by the same order, with the orders of each."""
-    return behaviour.bought_together(sales_fact(spark, root))
+    t = read_retail(spark, root)
+    return behaviour.bought_together(t.items, t.orders, t.products)
 
 
 def customer_cohorts(spark: SparkSession, root: str) -> DataFrame:
