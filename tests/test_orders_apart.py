@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from orderlens.operators import behaviour, fact
+from orderlens.operators import behaviour, fact, kpis
 
 
 @pytest.fixture
@@ -29,7 +29,7 @@ def test_no_task_holds_more_orders_on_larger_tables(shop):
     assert max(Counter(task for _, task in rows).values()) < 200
 
 
-@pytest.mark.parametrize("report", [behaviour.bought_together])
+@pytest.mark.parametrize("report", [kpis.brand_category_revenue, kpis.monthly_category_kpis, behaviour.bought_together])
 def test_reports_deal_their_rows_by_order(shop, report, capsys):
     """Without this, a task would hold all orders of its part of the scan."""
     report(*shop).explain()
@@ -37,4 +37,5 @@ def test_reports_deal_their_rows_by_order(shop, report, capsys):
 
 
 def test_orders_count_once(shop):
+    assert sorted(map(tuple, kpis.brand_category_revenue(*shop).collect()), key=str) == [("x", "a", 2002, 5005.0, 1000), (None, "b", 100, 250.0, 100)]
     assert sorted(map(tuple, behaviour.bought_together(*shop).collect())) == [(1, 2, 1000, 1000, 1000), (1, 3, 100, 1000, 100), (2, 3, 100, 1000, 100)]
