@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -245,6 +246,28 @@ def test_letters_newer_than_the_tokenizer(spark):
     assert [found[i] for i in range(len(texts))] == [len(library.encode(t, add_special_tokens=False).ids) for t in texts]
 
 
+def test_short_words_are_counted_together(monkeypatch):
+    """Every prefix has as many tokens as the tokenizer gives it; only long words are looked at one by one."""
+    path = queries.tokenizer_file(queries.WORD_FILE)
+    library = Tokenizer.from_file(path)
+    rng = random.Random(4)
+    parts = ["th", "ing", "e", "7", "!", "'", "'re", "\0", "é", "ß", "日本", "😀", "ة", "<|endoftext|>"]
+    words = sorted({"".join(rng.choices(parts[:-1], k=rng.randint(1, 9))) for _ in range(2_000)})
+    counter = token_counts.PrefixCounter(path)
+    one_by_one = []
+    monkeypatch.setattr(counter, "piece_counts", lambda piece: one_by_one.append(piece) or token_counts.PrefixCounter.piece_counts(counter, piece))
+
+    def check(words):
+        expected = [[len(library.encode(word[:i + 1], add_special_tokens=False).ids) for i in range(len(word))] for word in words]
+        prepared = pa.array([counter.prepared(word).encode() for word in words], pa.large_binary())
+        assert counter.word_counts(prepared).to_pylist() == expected
+
+    check(words)
+    assert not one_by_one
+    check(["thing" * 30, "the", "the<|endoftext|>'s", "日本" * 20 + "7", "a"])
+    assert "thing" * 30 in one_by_one
+
+
 def test_near_duplicates_linked_by_a_row_without_an_id(spark):
     """Fingerprints 0 and 63 meet only through 7, whose row has no doc_id; no row of the last one has any."""
     prints = spark.createDataFrame([(9, 0), (None, 7), (4, 63), (None, -1)], "doc_id long, fingerprint long")
